@@ -7,6 +7,8 @@ Parquet reader.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 # The landing tables this package reads.
@@ -30,6 +32,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def split_source(path: str) -> tuple[str, str | None]:
+    """Folder and file filter for a streaming read of ``path``.
+
+    A streaming file source watches a folder.  A table written by Spark is a
+    folder of part files and is watched as is; a table kept as one local file
+    is watched through its parent folder, filtered to that file name.
+    """
+    local = path.split("://", 1)[-1] if path.startswith("file://") else path
+    if "://" not in local and os.path.isfile(local):
+        return os.path.dirname(local) or ".", os.path.basename(local)
+    return path, None
+
+
 class Tables:
     """Lazy accessors for the landing tables of one source folder."""
 

@@ -20,3 +20,11 @@ ORACLES = [
 @pytest.mark.parametrize("job,sql", ORACLES, ids=[j.__name__ for j, _ in ORACLES])
 def test_matches_reference_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sql, sf001, ["case_reports"])
+
+
+@pytest.mark.parametrize("job,sql", ORACLES, ids=[j.__name__ for j, _ in ORACLES])
+def test_matches_reference_sql_on_odd_rows(spark, job, sql):
+    import os
+
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    assert_same(job(spark, odd), sql, odd, ["case_reports"])
