@@ -60,8 +60,23 @@ class Lake:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(table))
 
+    def _written(self, schema: StructType, table: str, partition_by: list[str] | None) -> DataFrame:
+        """Read back a table just written, even when it holds no rows yet."""
+        if self.exists(table):
+            return self.read(table)
+        parts = partition_by or []
+        fields = [f for f in schema.fields if f.name not in parts] + [schema[p] for p in parts]
+        return self.spark.read.schema(StructType(fields)).parquet(self.path(table))
+
     # -- catalog ---------------------------------------------------------
     def register(self, table: str, properties: dict[str, str] | None = None) -> None:
+        """Register the table's folder as an external catalog table.
+
+        A partitioned table that holds no rows yet has no files to take its
+        schema from; it is registered by a later write that adds rows.
+        """
+        if not self.exists(table):
+            return
         spark = self.spark
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
         spark.sql(
@@ -100,7 +115,7 @@ class Lake:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(table))
         self.register(table, properties)
-        return self.read(table)
+        return self._written(df.schema, table, partition_by)
 
     def append(
         self,
@@ -115,7 +130,7 @@ class Lake:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(table))
         self.register(table, properties)
-        return self.read(table)
+        return self._written(df.schema, table, partition_by)
 
     def append_new(
         self,
@@ -148,7 +163,7 @@ class Lake:
             .parquet(self.path(table))
         )
         self.register(table)
-        return self.read(table)
+        return self._written(df.schema, table, partition_by)
 
 
 def lake_for(spark: SparkSession, source_dir: str) -> Lake:
