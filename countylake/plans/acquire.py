@@ -89,7 +89,7 @@ def _fetcher(timeout_s: float):
         unreachable: set[str] = set()
 
         def get(url: str, params) -> tuple[int | None, bytes]:
-            if params:
+            if params and urllib.parse.urlsplit(url).scheme in ("http", "https"):
                 sep = "&" if "?" in url else "?"
                 url = url + sep + urllib.parse.urlencode(sorted(dict(params).items()), safe=",:*")
             host = urllib.parse.urlsplit(url).netloc
