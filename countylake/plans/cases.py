@@ -19,6 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countylake.functions.timeparts import day_number, utc_date, utc_text, week_start
+from countylake.config import checkpoint_dir
+from countylake.operators.latest import latest_by
+from countylake.sinks.lake import Lake, lake_for
 from countylake.sources.tables import Tables
 
 SERIES = ("state", "county", "fips")
@@ -257,6 +260,55 @@ def export_cases_json_frame(reports: DataFrame) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------------------
+# the stored current series: an upsert, shared by the batch and streaming jobs
+
+CURRENT_TABLE = "case_series_current"
+
+
+def _month(col):
+    return F.trunc(col, "month")
+
+
+def merge_into_current(lake: Lake, reports: DataFrame, table: str = CURRENT_TABLE) -> None:
+    """Upsert report rows into the current-series table.
+
+    The table is partitioned by month of the report date.  Only the months the
+    batch touches are read back, merged (landed last wins) and replaced with a
+    dynamic partition overwrite, so a merge costs the touched months, not the
+    whole table.  Merging the same rows twice leaves the table unchanged.
+    """
+    spark = lake.spark
+    incoming = current_series(reports).withColumn("month", _month(F.col("date")))
+    if lake.exists(table):
+        months = [r["month"] for r in incoming.select("month").distinct().collect()]
+        if not months:
+            return
+        existing = lake.read(table).where(F.col("month").isin(months))
+        incoming = existing.select(*incoming.columns).unionByName(incoming)
+    keep = [*VALUE_COLUMNS, "source_file", "landed_at", "month"]
+    merged = latest_by(
+        incoming,
+        [*SERIES, "date"],
+        [
+            F.col("landed_at"),
+            F.col("cases"),
+            F.col("deaths").isNotNull(),
+            F.col("deaths"),
+            F.col("source_file"),
+            *[F.col(c) for c in VALUE_COLUMNS if c not in ("cases", "deaths")],
+        ],
+        keep,
+    )
+    checkpoint_dir(spark)
+    lake.overwrite_partitions(merged.checkpoint(eager=True), table, ["month"])
+
+
+def current_table(lake: Lake, table: str = CURRENT_TABLE) -> DataFrame:
+    return lake.read(table).select(*SERIES, "date", *VALUE_COLUMNS, "source_file", "landed_at")
+
+
+
 # ---------------------------------------------------------------------------
 # jobs over a source folder
 
@@ -266,7 +318,10 @@ def _reports(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def latest_case_series(spark: SparkSession, source_dir: str) -> DataFrame:
-    return current_series(_reports(spark, source_dir))
+    """Upsert every landed report into the current series table and return it."""
+    lake = lake_for(spark, source_dir)
+    merge_into_current(lake, _reports(spark, source_dir))
+    return current_table(lake)
 
 
 def daily_new_cases(spark: SparkSession, source_dir: str) -> DataFrame:

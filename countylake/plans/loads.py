@@ -131,7 +131,7 @@ def _json_files(landed: DataFrame, workflow: str) -> DataFrame:
 def named_rows(
     landed: DataFrame,
     workflow: str,
-    header: Sequence[str],
+    header: Sequence[str] | None,
     columns: Sequence[tuple[str, str]],
     *,
     file_check: Callable[[Column], Column] | None = None,
@@ -139,11 +139,11 @@ def named_rows(
     """Accepted rows and rejected files of a values-JSON workflow.
 
     ``columns`` maps a header name to a table column.  A file is accepted when
-    it parses, its header is exactly ``header`` and ``file_check`` (a predicate
-    over the ``values`` array) holds.
+    it parses, its header is exactly ``header`` (when given) and ``file_check``
+    (a predicate over the ``values`` array) holds.
     """
     files = _json_files(landed, workflow)
-    ok_header = header_is(F.col("header"), header)
+    ok_header = header_is(F.col("header"), header) if header is not None else F.lit(True)
     reason = F.when(F.col("values").isNull() | (F.size("values") < 1), "unparsable").when(
         ~ok_header, "bad_header"
     )
@@ -204,13 +204,12 @@ def _counts_are_integers(values: Column) -> Column:
 
 
 def population_rows(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    header = [src for src, _ in POPULATION_COUNTS] + ["state", "county"]
     cols = [(src, dst) for src, dst in POPULATION_COUNTS] + [
         ("state", "state_fips_code"),
         ("county", "county_fips_code"),
     ]
     rows, rejected = named_rows(
-        landed, "POPULATION_BY_RACE", header, cols, file_check=_counts_are_integers
+        landed, "POPULATION_BY_RACE", None, cols, file_check=_counts_are_integers
     )
     typed = rows.select(
         *[F.col(dst).cast("bigint").alias(dst) for _, dst in POPULATION_COUNTS],

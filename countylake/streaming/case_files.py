@@ -16,15 +16,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countylake.config import checkpoint_dir, stream_checkpoint
-from countylake.operators.latest import latest_by
-from countylake.plans.cases import SERIES, VALUE_COLUMNS, current_series
+from countylake.config import stream_checkpoint
+from countylake.plans.cases import current_table, merge_into_current
 from countylake.plans.loads import DAILY_CASE_COLUMNS
 from countylake.functions.timeparts import utc_date, utc_hour
 from countylake.sinks.lake import Lake, lake_for
 from countylake.sources.tables import split_source, table_path
 
-CURRENT_TABLE = "case_series_current"
 HISTORY_TABLE = "daily_case_files"
 TOTALS_TABLE = "state_daily_totals_final"
 
@@ -92,48 +90,6 @@ def stream_daily_case_files(spark: SparkSession, source_dir: str) -> DataFrame:
 # merge into the current series
 
 
-def _month(col):
-    return F.trunc(col, "month")
-
-
-def merge_into_current(lake: Lake, reports: DataFrame, table: str = CURRENT_TABLE) -> None:
-    """Upsert report rows into the current-series table.
-
-    The table is partitioned by month of the report date.  Only the months the
-    batch touches are read back, merged (landed last wins) and replaced with a
-    dynamic partition overwrite, so a merge costs the touched months, not the
-    whole table.  Merging the same rows twice leaves the table unchanged.
-    """
-    spark = lake.spark
-    incoming = current_series(reports).withColumn("month", _month(F.col("date")))
-    if lake.exists(table):
-        months = [r["month"] for r in incoming.select("month").distinct().collect()]
-        if not months:
-            return
-        existing = lake.read(table).where(F.col("month").isin(months))
-        incoming = existing.select(*incoming.columns).unionByName(incoming)
-    keep = [*VALUE_COLUMNS, "source_file", "landed_at", "month"]
-    merged = latest_by(
-        incoming,
-        [*SERIES, "date"],
-        [
-            F.col("landed_at"),
-            F.col("cases"),
-            F.col("deaths").isNotNull(),
-            F.col("deaths"),
-            F.col("source_file"),
-            *[F.col(c) for c in VALUE_COLUMNS if c not in ("cases", "deaths")],
-        ],
-        keep,
-    )
-    checkpoint_dir(spark)
-    lake.overwrite_partitions(merged.checkpoint(eager=True), table, ["month"])
-
-
-def current_table(lake: Lake, table: str = CURRENT_TABLE) -> DataFrame:
-    return lake.read(table).select(*SERIES, "date", *VALUE_COLUMNS, "source_file", "landed_at")
-
-
 def stream_case_upsert_from(
     spark: SparkSession, source: str, lake: Lake, checkpoint: str, max_files: int | None = None
 ) -> DataFrame:
@@ -152,14 +108,6 @@ def stream_case_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def latest_case_series_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Batch upsert of every landed report into the current series table."""
-    lake = lake_for(spark, source_dir)
-    reports = spark.read.parquet(table_path(source_dir, "case_reports"))
-    merge_into_current(lake, reports, "case_series_current_batch")
-    return current_table(lake, "case_series_current_batch")
-
-
 # ---------------------------------------------------------------------------
 # state totals of reports, final once late data can no longer arrive
 
