@@ -114,8 +114,18 @@ DAILY_CASE_COLUMNS = (
 INTEGER_TEXT = r"^-?[0-9]+$"
 
 
+def spread_files(files: DataFrame, key: str = "file_name") -> DataFrame:
+    """Spread whole-file rows over the cluster before CPU-heavy parsing.
+
+    A landing table holds few, large rows (one per file), so a scan can hand
+    many files to one task.  Hash-partitioning by file name across the
+    default parallelism lets each file body be parsed by its own task.
+    """
+    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, key)
+
+
 def landed_of(landed: DataFrame, workflow: str) -> DataFrame:
-    return landed.where(F.col("workflow_id") == workflow)
+    return spread_files(landed.where(F.col("workflow_id") == workflow))
 
 
 # ---------------------------------------------------------------------------
