@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from countylake.functions.fips import pad_fips
 from countylake.operators.latest import latest_by
-from countylake.plans.cases import current_series
+from countylake.plans.cases import CURRENT_SERIES_SQL, current_series
 from countylake.plans.census import county_population, latest_income
 from countylake.sources.tables import Tables
 
@@ -261,3 +261,19 @@ SELECT state, start_week, count(*) AS counties,
 FROM cur WHERE fips_code <> 99999
 GROUP BY state, start_week
 """
+
+RECONCILE_WEEKLY_DEATHS_SQL = f"""
+WITH weekly AS ({UNIQUE_WEEKLY_DEATHS_SQL}),
+cur AS ({CURRENT_SERIES_SQL}),
+daily AS (
+  SELECT fips, date,
+         CASE WHEN count(deaths) = count(*) THEN sum(deaths) END AS deaths
+  FROM cur WHERE fips IS NOT NULL GROUP BY fips, date)
+SELECT w.fips_code, w.start_week, w.covid_19_deaths AS reported,
+       CAST(e.deaths - s.deaths AS BIGINT) AS series_deaths,
+       CAST(e.deaths - s.deaths - w.covid_19_deaths AS BIGINT) AS difference
+FROM weekly w
+LEFT JOIN daily e ON e.fips = w.fips_code AND e.date = w.end_week
+LEFT JOIN daily s ON s.fips = w.fips_code AND s.date = w.start_week - INTERVAL 1 DAY
+WHERE w.fips_code IN (SELECT fips FROM daily)
+"""
