@@ -212,7 +212,7 @@ def completions(fetched: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def _run_id() -> str:
+def run_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
 
 
@@ -224,7 +224,7 @@ def fetch_to_landing(spark: SparkSession, source_dir: str, tasks: int = 16) -> D
     """Fetch every single-URL request and land the bytes; a status per file."""
     messages = Tables(spark, source_dir).ingest_messages
     fetched = fetch_manifest(single_url_manifest(messages), tasks=tasks)
-    land(lake_for(spark, source_dir), fetched, _run_id())
+    land(lake_for(spark, source_dir), fetched, run_id())
     return status_rows(fetched)
 
 
@@ -232,7 +232,7 @@ def fetch_first_success(spark: SparkSession, source_dir: str, tasks: int = 16) -
     """Fetch each state workbook from its first working candidate URL."""
     t = Tables(spark, source_dir)
     fetched = fetch_manifest(workbook_manifest(t.ingest_messages, t.landed_files), tasks=tasks)
-    land(lake_for(spark, source_dir), fetched, _run_id())
+    land(lake_for(spark, source_dir), fetched, run_id())
     return status_rows(fetched)
 
 
@@ -244,7 +244,7 @@ def emit_completions(spark: SparkSession, source_dir: str, tasks: int = 16) -> D
     )
     fetched = fetch_manifest(manifest, tasks=tasks)
     lake = lake_for(spark, source_dir)
-    land(lake, fetched, _run_id())
+    land(lake, fetched, run_id())
     done = completions(fetched, msg.accepted_requests(t.ingest_messages))
     lake.append(done, "completions")
     return done

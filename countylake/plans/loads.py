@@ -313,7 +313,7 @@ def covid_death_rows(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
 # jobs
 
 
-def _append_history(
+def append_history(
     lake: Lake,
     rows: DataFrame,
     rejected: DataFrame,
@@ -331,7 +331,7 @@ def _append_history(
 def load_state_names(spark: SparkSession, source_dir: str, clock: Clock | None = None) -> DataFrame:
     """Append every accepted state-names file to the ``state_names`` history."""
     rows, rejected = state_name_rows(Tables(spark, source_dir).landed_files)
-    return _append_history(
+    return append_history(
         lake_for(spark, source_dir),
         rows,
         rejected,
@@ -344,7 +344,7 @@ def load_state_names(spark: SparkSession, source_dir: str, clock: Clock | None =
 def load_county_names(spark: SparkSession, source_dir: str, clock: Clock | None = None) -> DataFrame:
     """Append every accepted county-names file to the ``county_names`` history."""
     rows, rejected = county_name_rows(Tables(spark, source_dir).landed_files)
-    return _append_history(
+    return append_history(
         lake_for(spark, source_dir),
         rows,
         rejected,
@@ -365,7 +365,7 @@ def load_population_by_race(
         "county_fips_code",
         "file_name",
     ]
-    return _append_history(
+    return append_history(
         lake_for(spark, source_dir), rows, rejected, "population_by_race", cols, clock
     )
 
@@ -376,7 +376,7 @@ def load_household_income(
     """Append each accepted snapshot of yearly income files as one load."""
     rows, rejected = income_rows(Tables(spark, source_dir).landed_files)
     cols = [name for name, _ in INCOME_FIELDS] + ["file_name"]
-    return _append_history(
+    return append_history(
         lake_for(spark, source_dir),
         rows,
         rejected,
@@ -390,7 +390,7 @@ def load_covid_deaths(spark: SparkSession, source_dir: str, clock: Clock | None
     """Append each complete county COVID deaths CSV with normalised column names."""
     rows, rejected = covid_death_rows(Tables(spark, source_dir).landed_files)
     cols = [name for name, _ in COVID_DEATH_COLUMNS] + ["file_name"]
-    return _append_history(lake_for(spark, source_dir), rows, rejected, "covid_deaths", cols, clock)
+    return append_history(lake_for(spark, source_dir), rows, rejected, "covid_deaths", cols, clock)
 
 
 # ---------------------------------------------------------------------------

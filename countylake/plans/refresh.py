@@ -49,26 +49,26 @@ def weekly_refresh_run(spark: SparkSession, source_dir: str, tasks: int = 16) ->
         acquire.workbook_manifest(t.ingest_messages, t.landed_files)
     )
     fetched = acquire.fetch_manifest(manifest, tasks=tasks)
-    run_id = acquire._run_id()
-    acquire.land(lake, fetched, run_id)
+    this_run = acquire.run_id()
+    acquire.land(lake, fetched, this_run)
     done = acquire.completions(fetched, requests)
 
     landed = _landed_with_new(spark, t.landed_files, lake)
     loaded = {
-        "STATE_NAMES": loads._append_history(
+        "STATE_NAMES": loads.append_history(
             lake, *loads.state_name_rows(landed), "state_names",
             ["state_fips_code", "state_name", "file_name"], None,
         ),
-        "COUNTY_NAMES": loads._append_history(
+        "COUNTY_NAMES": loads.append_history(
             lake, *loads.county_name_rows(landed), "county_names",
             ["county_name", "state_fips_code", "county_fips_code", "file_name"], None,
         ),
-        "POPULATION_BY_RACE": loads._append_history(
+        "POPULATION_BY_RACE": loads.append_history(
             lake, *loads.population_rows(landed), "population_by_race",
             [d for _, d in loads.POPULATION_COUNTS]
             + ["pop_other", "state_fips_code", "county_fips_code", "file_name"], None,
         ),
-        "HOUSEHOLD_INCOME": loads._append_history(
+        "HOUSEHOLD_INCOME": loads.append_history(
             lake, *loads.income_rows(landed), "SAIPE_household_income_poverty_estimates",
             [n for n, _ in loads.INCOME_FIELDS] + ["file_name"], None,
         ),
@@ -99,10 +99,10 @@ def weekly_refresh_run(spark: SparkSession, source_dir: str, tasks: int = 16) ->
               ("requests", "files_requested", "files_landed", "files_failed", "completions")],
             "history_rows",
             "snapshots",
-            F.lit(run_id).alias("run_id"),
+            F.lit(this_run).alias("run_id"),
         )
     )
-    return lake.append(report, "refresh_runs").where(F.col("run_id") == run_id)
+    return lake.append(report, "refresh_runs").where(F.col("run_id") == this_run)
 
 
 def failed_load_attempts(messages: DataFrame) -> DataFrame:

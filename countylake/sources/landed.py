@@ -52,7 +52,7 @@ def file_status(landed: DataFrame) -> DataFrame:
         F.when(is_json, F.get(F.col("_values"), 0))
         .when(is_csv, split_fields(F.get(F.col("_lines"), 0)))
         .alias("header"),
-        F.when(is_json, F.size("_values") - 1)
+        F.when(is_json & F.col("_values").isNotNull(), F.size("_values") - 1)
         .when(is_csv, F.size("_lines") - 1)
         .cast("bigint")
         .alias("data_rows"),

@@ -36,7 +36,10 @@ def with_values(files: DataFrame, body: str = "body") -> DataFrame:
     return (
         files.withColumn("values", values)
         .withColumn("header", F.get(F.col("values"), 0))
-        .withColumn("data_rows", (F.size("values") - 1).cast("bigint"))
+        .withColumn(
+            "data_rows",
+            F.when(F.col("values").isNotNull(), F.size("values") - 1).cast("bigint"),
+        )
     )
 
 

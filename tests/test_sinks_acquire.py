@@ -55,10 +55,10 @@ def test_two_loads_keep_history_and_replay_adds_nothing(spark):
     lake = _lake(spark)
     rows, rejected = loads.state_name_rows(landed)
     cols = ["state_fips_code", "state_name", "file_name"]
-    first = loads._append_history(lake, rows, rejected, "state_names", cols, None)
+    first = loads.append_history(lake, rows, rejected, "state_names", cols, None)
     assert first.count() == 4
     assert first.select("file_name", "ingestion_time").distinct().count() == 2
-    again = loads._append_history(lake, rows, rejected, "state_names", cols, None)
+    again = loads.append_history(lake, rows, rejected, "state_names", cols, None)
     assert again.count() == 4
     assert [r["file_name"] for r in lake.read("state_names_rejected").collect()] == ["s3/state_names.json"]
 
