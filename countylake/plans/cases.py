@@ -55,8 +55,17 @@ def latest_row_key() -> Column:
     )
 
 
-def current_series(reports: DataFrame) -> DataFrame:
-    """One row per series and date: the report row landed last."""
+def current_series(reports: DataFrame, by_series: bool = False) -> DataFrame:
+    """One row per series and date: the report row landed last.
+
+    With ``by_series`` the reports are first hash-partitioned by series.  A
+    county-day is reported only about once per file that repeats it, so a
+    map-side combine saves little, while this partitioning (and the sort order
+    the aggregate leaves behind) is exactly what the per-series windows that
+    follow need: one shuffle instead of two.
+    """
+    if by_series:
+        reports = reports.repartition(*SERIES)
     best = (
         reports.groupBy(*SERIES, "date")
         .agg(F.max(latest_row_key()).alias("w"))
@@ -82,7 +91,7 @@ def with_new_cases(series: DataFrame) -> DataFrame:
 
 
 def daily_new_cases_frame(reports: DataFrame) -> DataFrame:
-    return with_new_cases(current_series(reports)).select(
+    return with_new_cases(current_series(reports, by_series=True)).select(
         *SERIES, "date", "prev_date", "cases", "new_cases", "new_deaths"
     )
 
@@ -114,7 +123,7 @@ def state_daily_totals_frame(reports: DataFrame) -> DataFrame:
 
 def cumulative_regressions_frame(reports: DataFrame) -> DataFrame:
     return (
-        with_new_cases(current_series(reports))
+        with_new_cases(current_series(reports, by_series=True))
         .where(F.col("prev_date").isNotNull() & (F.col("cases") < F.col("previous_cases")))
         .select(
             *SERIES,
@@ -190,7 +199,7 @@ def approx_new_case_quantiles_frame(reports: DataFrame, accuracy: int = 10000) -
 
 
 def case_fatality_by_state_frame(reports: DataFrame) -> DataFrame:
-    series = current_series(reports)
+    series = current_series(reports, by_series=True)
     last = series.groupBy(*SERIES).agg(
         F.max(F.struct("date", "cases", "deaths")).alias("last")
     )

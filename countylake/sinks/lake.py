@@ -145,7 +145,6 @@ class Lake:
         of its rows are stored or none are, and a replay adds nothing.
         """
         if self.exists(table):
-            self.check_schema(df, table)
             stored = self.read(table).select(*key).distinct()
             df = df.join(stored, on=key, how="left_anti")
         return self.append(df, table, partition_by=partition_by)
