@@ -18,7 +18,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from countylake.plans import acquire, loads
 from countylake.plans import messages as msg
@@ -106,11 +105,15 @@ def weekly_refresh_run(spark: SparkSession, source_dir: str, tasks: int = 16) ->
 
 
 def failed_load_attempts(messages: DataFrame) -> DataFrame:
-    """Load deliveries that failed: those of a message delivered again later."""
+    """Load deliveries that failed: those of a message delivered again later.
+
+    The last delivery of each message id is an aggregate joined back, so a
+    message delivered very many times is never gathered into one task.
+    """
     routed = msg.route_frame(messages).where(F.col("subscription") == msg.LOAD)
-    nxt = F.lead("received_at").over(Window.partitionBy("message_id").orderBy("received_at"))
-    return routed.withColumn("next_delivery", nxt).withColumn(
-        "failed", F.col("next_delivery").isNotNull()
+    last = routed.groupBy("message_id").agg(F.max("received_at").alias("last_delivery"))
+    return routed.join(last, "message_id").withColumn(
+        "failed", F.col("received_at") < F.col("last_delivery")
     )
 
 
