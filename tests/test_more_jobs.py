@@ -194,3 +194,28 @@ def test_income_year_over_year(spark):
         for r in census.income_year_over_year(spark, folder).collect()
     }
     assert got == want
+
+
+def test_facility_access_by_state(spark, folder):
+    from test_loads_census import current_population
+    from countylake.plans import comparisons
+
+    pop = current_population(folder)
+    own = {str(f["fips"]).zfill(5)[:5] for f in _rows(folder, "care_facilities") if f["fips"] is not None}
+    near = {
+        r["fipscounty"] for r in _rows(folder, "adjacency_rows")
+        if r["fipscounty"] and r["fipsneighbor"] and r["fipscounty"] != r["fipsneighbor"] and r["fipsneighbor"] in own
+    }
+    want = defaultdict(lambda: [0, 0, 0, 0])
+    for s in _rows(folder, "county_shapes"):
+        p = pop.get(s["county_fips_code"]) or 0
+        w = want[s["state_fips_code"]]
+        w[0] += 1
+        w[1] += p
+        w[2] += p if s["county_fips_code"] in own else 0
+        w[3] += p if s["county_fips_code"] in own or s["county_fips_code"] in near else 0
+    got = {
+        r["state_fips_code"]: [r["counties"], r["population"], r["population_with_facility"], r["population_with_or_next_to_facility"]]
+        for r in comparisons.facility_access_by_state(spark, folder).collect()
+    }
+    assert got == dict(want)
