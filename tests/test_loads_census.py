@@ -181,3 +181,61 @@ def test_population_changes(spark, folder):
         for r in census.population_changes(spark, folder).collect()
     }
     assert got == exp
+
+
+def test_load_covid_deaths(spark, folder):
+    import csv
+    import io
+
+    want = []
+    for f in landed(folder):
+        if f["workflow_id"] != "CDC_COVID_DEATHS" or not f["body"].endswith("\n"):
+            continue
+        lines = f["body"].split("\n")[:-1]
+        header = [h.replace(" ", "_").replace("-", "_").lower() for h in next(csv.reader([lines[0]]))]
+        for line in lines[1:]:
+            cells = next(csv.reader([line])) if line else [""]
+            rec = dict(zip(header, cells))
+
+            def val(name, integer):
+                v = rec.get(name)
+                if v is None or v == "" or v == "NA":
+                    return None
+                if integer:
+                    return int(v) if re.fullmatch(r"-?\d+", v.strip()) else None
+                return v
+
+            want.append((
+                val("data_as_of", False), val("fips_code", True), val("county_name", False),
+                val("covid_19_deaths", True), val("footnote", False), f["file_name"],
+            ))
+    rows, rejected = loads.covid_death_rows(spark.read.parquet(f"{folder}/landed_files.parquet"))
+    got = [
+        (r["data_as_of"], r["fips_code"], r["county_name"], r["covid_19_deaths"], r["footnote"], r["file_name"])
+        for r in rows.collect()
+    ]
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_load_household_income(spark, folder):
+    snaps = defaultdict(list)
+    for f in landed(folder):
+        if f["workflow_id"] == "HOUSEHOLD_INCOME":
+            snaps[f["file_name"].split("/", 1)[0]].append(f)
+    want = []
+    for fs in snaps.values():
+        parsed = [(f, values(f["body"])) for f in fs]
+        if any(v is None or len(v) < 1 for _, v in parsed):
+            continue
+        for f, v in parsed:
+            h = v[0]
+            for row in v[1:]:
+                cell = {n: (row[h.index(n)] if n in h and h.index(n) < len(row) else None) for n in ("GEOID", "SAEMHI_PT", "STATE", "YEAR")}
+                mhi = cell["SAEMHI_PT"]
+                want.append((cell["GEOID"], int(mhi) if mhi not in (None, "") and re.fullmatch(r"-?\d+", mhi) else None,
+                             cell["STATE"] if cell["STATE"] != "" else None,
+                             int(cell["YEAR"]) if cell["YEAR"] not in (None, "") else None, f["file_name"]))
+    rows, _ = loads.income_rows(spark.read.parquet(f"{folder}/landed_files.parquet"))
+    got = [(r["GEOID"], r["SAEMHI_PT"], r["STATE"], r["YEAR"], r["file_name"]) for r in rows.collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
+    assert "time" not in rows.columns and "state" not in rows.columns and "STATE" in rows.columns
