@@ -44,17 +44,32 @@ def dataset_lake(spark: SparkSession, source_dir: str) -> str:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The reliable checkpoint folder, registered with the SparkContext."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
+    """The reliable checkpoint folder, registered with the SparkContext.
+
+    The cluster's ``spark.checkpoint.dir`` wins; the lake provides a folder
+    only when none is set.
+    """
+    configured = spark.conf.get(CHECKPOINT_CONF, None)
+    try:
+        sc = spark.sparkContext
+    except Exception:  # a remote session has no local context; the setting is used as is
+        return configured or _join(lake_root(spark), "_checkpoints")
+    current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get(CHECKPOINT_CONF, None)
     path = configured or _join(lake_root(spark), "_checkpoints")
     sc.setCheckpointDir(path)
     return sc.getCheckpointDir() or path
 
 
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks to spread CPU-heavy per-file work over."""
+    try:
+        return max(1, spark.sparkContext.defaultParallelism)
+    except Exception:  # a remote session has no local context
+        return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+
+
 def stream_checkpoint(spark: SparkSession, source_dir: str, job: str) -> str:
     """Checkpoint location of one streaming job over one source folder."""
     base = spark.conf.get(CHECKPOINT_CONF, None) or _join(lake_root(spark), "_checkpoints")

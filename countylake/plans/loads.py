@@ -21,6 +21,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countylake.config import parallelism
 from countylake.functions.timeparts import utc_hour
 from countylake.sinks.lake import Lake, lake_for, quarantine
 from countylake.sources import csv_text
@@ -121,7 +122,7 @@ def spread_files(files: DataFrame, key: str = "file_name") -> DataFrame:
     many files to one task.  Hash-partitioning by file name across the
     default parallelism lets each file body be parsed by its own task.
     """
-    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, key)
+    return files.repartition(parallelism(files.sparkSession), key)
 
 
 def landed_of(landed: DataFrame, workflow: str) -> DataFrame:

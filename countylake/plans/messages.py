@@ -120,7 +120,6 @@ def decode_acquire_frame(messages: DataFrame) -> DataFrame:
         (_is_object(b) & _has(b, "message")).alias("_has_message"),
         (_is_object(msg) & _has(msg, "data")).alias("_has_data"),
         F.when(raw.isNotNull() & F.is_valid_utf8(text), text).alias("_text"),
-        raw.isNotNull().alias("_decoded"),
     ).withColumn("_obj", _variant(F.col("_text")))
     obj = F.col("_obj")
     reason = (
