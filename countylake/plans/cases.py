@@ -110,8 +110,9 @@ def rolling_7day_frame(reports: DataFrame) -> DataFrame:
 
 
 def state_daily_totals_frame(reports: DataFrame) -> DataFrame:
+    # (state, date) is a subset of both grouping keys: one shuffle serves both
     return (
-        current_series(reports)
+        current_series(reports.repartition("state", "date"))
         .groupBy("state", "date")
         .agg(
             F.sum("cases").alias("cases"),
@@ -220,9 +221,16 @@ def case_fatality_by_state_frame(reports: DataFrame) -> DataFrame:
 
 
 def case_revisions_frame(reports: DataFrame) -> DataFrame:
+    """Per county-day report statistics, two of them exact distinct counts.
+
+    A county-day is reported only a few times, so the reports are partitioned
+    by county-day once and both distinct counts are computed within tasks,
+    instead of one shuffle per distinct column.
+    """
     last = latest_row_key()
     return (
-        reports.groupBy(*SERIES, "date")
+        reports.repartition(*SERIES, "date")
+        .groupBy(*SERIES, "date")
         .agg(
             F.count("*").alias("reports"),
             F.countDistinct("source_file").alias("files"),
@@ -288,8 +296,11 @@ def merge_into_current(lake: Lake, reports: DataFrame, table: str = CURRENT_TABL
     whole table.  Merging the same rows twice leaves the table unchanged.
     """
     spark = lake.spark
-    incoming = current_series(reports).withColumn("month", _month(F.col("date")))
-    if lake.exists(table):
+    incoming = reports.select(
+        *SERIES, "date", *VALUE_COLUMNS, "source_file", "landed_at"
+    ).withColumn("month", _month(F.col("date")))
+    reads_table = lake.exists(table)
+    if reads_table:
         months = [r["month"] for r in incoming.select("month").distinct().collect()]
         if not months:
             return
@@ -309,8 +320,11 @@ def merge_into_current(lake: Lake, reports: DataFrame, table: str = CURRENT_TABL
         ],
         keep,
     )
-    checkpoint_dir(spark)
-    lake.overwrite_partitions(merged.checkpoint(eager=True), table, ["month"])
+    if reads_table:
+        # the merge reads the partitions it replaces: materialise it first
+        checkpoint_dir(spark)
+        merged = merged.checkpoint(eager=True)
+    lake.overwrite_partitions(merged, table, ["month"])
 
 
 def current_table(lake: Lake, table: str = CURRENT_TABLE) -> DataFrame:
