@@ -219,3 +219,23 @@ def test_facility_access_by_state(spark, folder):
         for r in comparisons.facility_access_by_state(spark, folder).collect()
     }
     assert got == dict(want)
+
+
+def test_approx_income_quantiles_within_rank_tolerance(spark):
+    import math
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    values = defaultdict(list)
+    for r in census.income_by_year(spark.read.parquet(f"{folder}/landed_files.parquet")).collect():
+        if r["SAEMHI_PT"] is not None:
+            values[r["YEAR"]].append(r["SAEMHI_PT"])
+    got = census.approx_income_quantiles(spark, folder).collect()
+    assert {g["YEAR"] for g in got} == set(values)
+    for g in got:
+        v = sorted(values[g["YEAR"]])
+        n = len(v)
+        assert g["n"] == n
+        tol = max(1, math.ceil(0.01 * n))
+        for q, x in ((0.25, g["q1"]), (0.5, g["q2"]), (0.75, g["q3"])):
+            target = math.ceil(q * n)
+            assert x in v[max(1, target - tol) - 1 : min(n, target + tol)], (g["YEAR"], q, x)

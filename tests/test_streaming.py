@@ -85,3 +85,28 @@ def test_messages_once_counts_redeliveries(spark, sf0001):
     assert _sorted(got.select("message_id", "deliveries", "first_received_at")) == _sorted(
         want.select("message_id", "deliveries", "first_received_at")
     )
+
+
+def test_state_totals_emit_only_final_dates(spark, sf0001):
+    import datetime as dt
+
+    reports = spark.read.parquet(f"{sf0001}/case_reports.parquet")
+    work = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    _land(spark, reports, landing, _groups(reports, 5))
+    lake = Lake(spark, os.path.join(work, "lake"))
+    got = case_files.stream_state_daily_totals_from(
+        spark, landing, lake, os.path.join(work, "ckpt"), lateness="14 days", max_files=1
+    ).collect()
+    assert got
+    latest = reports.agg(F.max("date")).first()[0]
+    assert all(r["date"] <= latest - dt.timedelta(days=14) for r in got)
+    keys = [(r["state"], r["date"]) for r in got]
+    assert len(keys) == len(set(keys))
+    batch = {
+        (r["state"], r["date"]): r["n"]
+        for r in reports.groupBy("state", "date").agg(F.count("*").alias("n")).collect()
+    }
+    # late rows past the lateness limit are dropped, never double counted
+    assert all(r["reports"] <= batch[(r["state"], r["date"])] for r in got)
