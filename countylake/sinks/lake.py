@@ -78,7 +78,9 @@ class Lake:
         if not self.exists(table):
             return
         spark = self.spark
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
+        spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/_catalog'"
+        )
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} USING parquet "
             f"LOCATION '{self.path(table)}'"
