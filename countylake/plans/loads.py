@@ -314,6 +314,19 @@ def covid_death_rows(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
 # jobs
 
 
+def unseen_files(lake: Lake, landed: DataFrame, table: str) -> DataFrame:
+    """Landed files neither stored in ``table`` nor listed as rejected.
+
+    The filter works on file names before any body is parsed, so a load run
+    parses only newly landed files, however long the landing history grows.
+    """
+    for name in (table, f"{table}_rejected"):
+        if lake.exists(name):
+            seen = lake.read(name).select("file_name").distinct()
+            landed = landed.join(seen, "file_name", "left_anti")
+    return landed
+
+
 def append_history(
     lake: Lake,
     rows: DataFrame,
@@ -323,75 +336,76 @@ def append_history(
     clock: Clock | None,
     key: Sequence[str] = ("file_name",),
 ) -> DataFrame:
-    quarantine(lake, rejected, f"{table}_rejected")
+    """List rejected files once, append accepted rows of files not stored yet."""
+    listed = rejected.withColumn("reported_at", F.current_timestamp())
+    lake.append_new(listed, f"{table}_rejected", key=["file_name"])
     stamped = rows.select(*columns, load_instant(clock).alias("ingestion_time"))
     stored = lake.append_new(stamped, table, key=list(key))
     return stored.select(*columns, "ingestion_time")
 
 
+# (history table, columns, parser) of each values-JSON and CSV load
+STATE_NAMES_LOAD = ("state_names", ["state_fips_code", "state_name", "file_name"])
+COUNTY_NAMES_LOAD = (
+    "county_names",
+    ["county_name", "state_fips_code", "county_fips_code", "file_name"],
+)
+POPULATION_LOAD = (
+    "population_by_race",
+    [dst for _, dst in POPULATION_COUNTS] + ["pop_other", "state_fips_code", "county_fips_code", "file_name"],
+)
+INCOME_LOAD = (
+    "SAIPE_household_income_poverty_estimates",
+    [name for name, _ in INCOME_FIELDS] + ["file_name"],
+)
+COVID_DEATHS_LOAD = ("covid_deaths", [name for name, _ in COVID_DEATH_COLUMNS] + ["file_name"])
+
+
+def run_file_load(
+    lake: Lake,
+    landed: DataFrame,
+    load: tuple[str, list[str]],
+    parse: Callable[[DataFrame], tuple[DataFrame, DataFrame]],
+    clock: Clock | None = None,
+) -> DataFrame:
+    """Parse the unseen landed files of one load and append them to its history."""
+    table, columns = load
+    rows, rejected = parse(unseen_files(lake, landed, table))
+    return append_history(lake, rows, rejected, table, columns, clock)
+
+
 def load_state_names(spark: SparkSession, source_dir: str, clock: Clock | None = None) -> DataFrame:
     """Append every accepted state-names file to the ``state_names`` history."""
-    rows, rejected = state_name_rows(Tables(spark, source_dir).landed_files)
-    return append_history(
-        lake_for(spark, source_dir),
-        rows,
-        rejected,
-        "state_names",
-        ["state_fips_code", "state_name", "file_name"],
-        clock,
-    )
+    landed = Tables(spark, source_dir).landed_files
+    return run_file_load(lake_for(spark, source_dir), landed, STATE_NAMES_LOAD, state_name_rows, clock)
 
 
 def load_county_names(spark: SparkSession, source_dir: str, clock: Clock | None = None) -> DataFrame:
     """Append every accepted county-names file to the ``county_names`` history."""
-    rows, rejected = county_name_rows(Tables(spark, source_dir).landed_files)
-    return append_history(
-        lake_for(spark, source_dir),
-        rows,
-        rejected,
-        "county_names",
-        ["county_name", "state_fips_code", "county_fips_code", "file_name"],
-        clock,
-    )
+    landed = Tables(spark, source_dir).landed_files
+    return run_file_load(lake_for(spark, source_dir), landed, COUNTY_NAMES_LOAD, county_name_rows, clock)
 
 
 def load_population_by_race(
     spark: SparkSession, source_dir: str, clock: Clock | None = None
 ) -> DataFrame:
     """Cast, total and rename census population counts; append per accepted file."""
-    rows, rejected = population_rows(Tables(spark, source_dir).landed_files)
-    cols = [dst for _, dst in POPULATION_COUNTS] + [
-        "pop_other",
-        "state_fips_code",
-        "county_fips_code",
-        "file_name",
-    ]
-    return append_history(
-        lake_for(spark, source_dir), rows, rejected, "population_by_race", cols, clock
-    )
+    landed = Tables(spark, source_dir).landed_files
+    return run_file_load(lake_for(spark, source_dir), landed, POPULATION_LOAD, population_rows, clock)
 
 
 def load_household_income(
     spark: SparkSession, source_dir: str, clock: Clock | None = None
 ) -> DataFrame:
     """Append each accepted snapshot of yearly income files as one load."""
-    rows, rejected = income_rows(Tables(spark, source_dir).landed_files)
-    cols = [name for name, _ in INCOME_FIELDS] + ["file_name"]
-    return append_history(
-        lake_for(spark, source_dir),
-        rows,
-        rejected,
-        "SAIPE_household_income_poverty_estimates",
-        cols,
-        clock,
-    )
+    landed = Tables(spark, source_dir).landed_files
+    return run_file_load(lake_for(spark, source_dir), landed, INCOME_LOAD, income_rows, clock)
 
 
 def load_covid_deaths(spark: SparkSession, source_dir: str, clock: Clock | None = None) -> DataFrame:
     """Append each complete county COVID deaths CSV with normalised column names."""
-    rows, rejected = covid_death_rows(Tables(spark, source_dir).landed_files)
-    cols = [name for name, _ in COVID_DEATH_COLUMNS] + ["file_name"]
-    return append_history(lake_for(spark, source_dir), rows, rejected, "covid_deaths", cols, clock)
+    landed = Tables(spark, source_dir).landed_files
+    return run_file_load(lake_for(spark, source_dir), landed, COVID_DEATHS_LOAD, covid_death_rows, clock)
 
 
 # ---------------------------------------------------------------------------
@@ -553,7 +567,12 @@ def daily_case_rows(reports: DataFrame) -> tuple[DataFrame, DataFrame]:
 def load_daily_cases_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append each accepted daily cases file once, partitioned by landing hour."""
     lake = lake_for(spark, source_dir)
-    rows, rejected = daily_case_rows(Tables(spark, source_dir).case_reports)
+    reports = Tables(spark, source_dir).case_reports
+    if lake.exists("daily_cases"):
+        # only files not loaded yet are checked and appended
+        loaded = lake.read("daily_cases").select("source_file").distinct()
+        reports = reports.join(loaded, "source_file", "left_anti")
+    rows, rejected = daily_case_rows(reports)
     quarantine(lake, rejected, "daily_cases_rejected")
     stored = lake.append_new(rows, "daily_cases", key=["source_file"], partition_by=["landing_hour"])
     return stored.select(*[n for n, _ in DAILY_CASE_COLUMNS], "landing_hour")

@@ -54,23 +54,12 @@ def weekly_refresh_run(spark: SparkSession, source_dir: str, tasks: int = 16) ->
 
     landed = _landed_with_new(spark, t.landed_files, lake)
     loaded = {
-        "STATE_NAMES": loads.append_history(
-            lake, *loads.state_name_rows(landed), "state_names",
-            ["state_fips_code", "state_name", "file_name"], None,
-        ),
-        "COUNTY_NAMES": loads.append_history(
-            lake, *loads.county_name_rows(landed), "county_names",
-            ["county_name", "state_fips_code", "county_fips_code", "file_name"], None,
-        ),
-        "POPULATION_BY_RACE": loads.append_history(
-            lake, *loads.population_rows(landed), "population_by_race",
-            [d for _, d in loads.POPULATION_COUNTS]
-            + ["pop_other", "state_fips_code", "county_fips_code", "file_name"], None,
-        ),
-        "HOUSEHOLD_INCOME": loads.append_history(
-            lake, *loads.income_rows(landed), "SAIPE_household_income_poverty_estimates",
-            [n for n, _ in loads.INCOME_FIELDS] + ["file_name"], None,
+        "STATE_NAMES": loads.run_file_load(lake, landed, loads.STATE_NAMES_LOAD, loads.state_name_rows),
+        "COUNTY_NAMES": loads.run_file_load(lake, landed, loads.COUNTY_NAMES_LOAD, loads.county_name_rows),
+        "POPULATION_BY_RACE": loads.run_file_load(
+            lake, landed, loads.POPULATION_LOAD, loads.population_rows
         ),
+        "HOUSEHOLD_INCOME": loads.run_file_load(lake, landed, loads.INCOME_LOAD, loads.income_rows),
         "COUNTY_ADJACENCY": loads.load_county_adjacency(spark, source_dir),
         "PRIMARY_CARE_ACCESS": loads.load_primary_care_access(spark, source_dir),
     }

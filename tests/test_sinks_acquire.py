@@ -107,3 +107,24 @@ def test_completion_only_when_every_file_landed(spark):
     done = acquire.completions(fetched, msg.accepted_requests(messages)).collect()
     assert [r["message_id"] for r in done] == [1]
     assert done[0]["attributes"]["filename"] == "x.json" and done[0]["attributes"]["id"] == "STATE_NAMES"
+
+
+def test_file_loads_parse_only_unseen_files(spark):
+    # made-up landed files for the test
+    good = json.dumps([["NAME", "state"], ["Alder", "01"]])
+    landed = spark.createDataFrame(
+        [("s1/state_names.json", "STATE_NAMES", good), ("s2/state_names.json", "STATE_NAMES", "[[\"NAME\"")],
+        "file_name string, workflow_id string, body string",
+    ).withColumn("fetched_at", F.current_timestamp())
+    lake = _lake(spark)
+    first = loads.run_file_load(lake, landed, loads.STATE_NAMES_LOAD, loads.state_name_rows)
+    assert first.count() == 1
+    assert loads.unseen_files(lake, landed, "state_names").count() == 0
+    more = landed.unionByName(
+        spark.createDataFrame([("s3/state_names.json", "STATE_NAMES", good)], "file_name string, workflow_id string, body string")
+        .withColumn("fetched_at", F.current_timestamp())
+    )
+    assert [r["file_name"] for r in loads.unseen_files(lake, more, "state_names").collect()] == ["s3/state_names.json"]
+    again = loads.run_file_load(lake, more, loads.STATE_NAMES_LOAD, loads.state_name_rows)
+    assert again.count() == 2
+    assert lake.read("state_names_rejected").count() == 1
