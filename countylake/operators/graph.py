@@ -68,6 +68,8 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_r
         if signature == previous:
             break
         previous = signature
+    else:
+        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # after convergence every edge points from a node to its component's minimum
     labels = e.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("component"))
     roots = labels.select(F.col("component").alias("node")).distinct().withColumn(
@@ -109,6 +111,8 @@ def multi_source_bfs(edges: DataFrame, sources: DataFrame, max_rounds: int = 10_
         if frontier.isEmpty():
             break
         visited = visited.unionByName(frontier)
+    else:
+        raise RuntimeError(f"search did not finish in {max_rounds} levels")
     return visited
 
 
