@@ -368,10 +368,21 @@ def run_file_load(
     parse: Callable[[DataFrame], tuple[DataFrame, DataFrame]],
     clock: Clock | None = None,
 ) -> DataFrame:
-    """Parse the unseen landed files of one load and append them to its history."""
+    """Parse the unseen landed files of one load and append them to its history.
+
+    Accepted rows are appended first.  Only the files still unseen afterwards
+    (rejected ones, and accepted files without data rows) are parsed again to
+    list the rejected ones with their reason, so each new file body is parsed
+    about once.
+    """
     table, columns = load
-    rows, rejected = parse(unseen_files(lake, landed, table))
-    return append_history(lake, rows, rejected, table, columns, clock)
+    rows, _ = parse(unseen_files(lake, landed, table))
+    stamped = rows.select(*columns, load_instant(clock).alias("ingestion_time"))
+    lake.append_new(stamped, table, key=["file_name"])
+    _, rejected = parse(unseen_files(lake, landed, table))
+    listed = rejected.withColumn("reported_at", F.current_timestamp())
+    lake.append_new(listed, f"{table}_rejected", key=["file_name"])
+    return lake._written(stamped.schema, table, None).select(*columns, "ingestion_time")
 
 
 def load_state_names(spark: SparkSession, source_dir: str, clock: Clock | None = None) -> DataFrame:
