@@ -382,7 +382,7 @@ def run_file_load(
     _, rejected = parse(unseen_files(lake, landed, table))
     listed = rejected.withColumn("reported_at", F.current_timestamp())
     lake.append_new(listed, f"{table}_rejected", key=["file_name"])
-    return lake._written(stamped.schema, table, None).select(*columns, "ingestion_time")
+    return lake.read_back(stamped.schema, table, None).select(*columns, "ingestion_time")
 
 
 def load_state_names(spark: SparkSession, source_dir: str, clock: Clock | None = None) -> DataFrame:

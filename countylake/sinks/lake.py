@@ -60,7 +60,7 @@ class Lake:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(table))
 
-    def _written(self, schema: StructType, table: str, partition_by: list[str] | None) -> DataFrame:
+    def read_back(self, schema: StructType, table: str, partition_by: list[str] | None) -> DataFrame:
         """Read back a table just written, even when it holds no rows yet."""
         if self.exists(table):
             return self.read(table)
@@ -117,7 +117,7 @@ class Lake:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(table))
         self.register(table, properties)
-        return self._written(df.schema, table, partition_by)
+        return self.read_back(df.schema, table, partition_by)
 
     def append(
         self,
@@ -132,7 +132,7 @@ class Lake:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(table))
         self.register(table, properties)
-        return self._written(df.schema, table, partition_by)
+        return self.read_back(df.schema, table, partition_by)
 
     def append_new(
         self,
@@ -164,7 +164,7 @@ class Lake:
             .parquet(self.path(table))
         )
         self.register(table)
-        return self._written(df.schema, table, partition_by)
+        return self.read_back(df.schema, table, partition_by)
 
 
 def lake_for(spark: SparkSession, source_dir: str) -> Lake:
