@@ -239,3 +239,59 @@ def test_approx_income_quantiles_within_rank_tolerance(spark):
         for q, x in ((0.25, g["q1"]), (0.5, g["q2"]), (0.75, g["q3"])):
             target = math.ceil(q * n)
             assert x in v[max(1, target - tol) - 1 : min(n, target + tol)], (g["YEAR"], q, x)
+
+
+def test_state_population_mix(spark, folder):
+    from test_loads_census import POP, _int_ok
+
+    files = accepted(folder, "POPULATION_BY_RACE", [s for s, _ in POP] + ["state", "county"], _int_ok)
+    best = {}
+    for fn, (ts, rs) in files.items():
+        for r in rs:
+            if r["state"] is None or r["county"] is None:
+                continue
+            k = r["state"] + r["county"]
+            cand = (ts, fn, int(r["DP05_0070E"]))
+            if k not in best or cand > best[k][0]:
+                best[k] = (cand, r)
+    sums = defaultdict(lambda: [0, 0, 0])
+    for k, (_, r) in best.items():
+        s = sums[k[:2]]
+        s[0] += 1
+        s[1] += int(r["DP05_0070E"])
+        s[2] += sum(int(r[c]) for c in ("DP05_0079E", "DP05_0081E", "DP05_0082E", "DP05_0083E"))
+    got = {
+        r["state_fips_code"]: [r["counties"], r["pop_total"], r["pop_other"]]
+        for r in census.state_population_mix(spark, folder).collect()
+    }
+    assert got == {k: v for k, v in sums.items()}
+
+
+def test_fanout_manifests(spark, folder):
+    accepted_ids = {}
+    for m in sorted(_rows(folder, "ingest_messages"), key=lambda m: m["received_at"]):
+        if m["subscription"] != "data-ingest":
+            continue
+        reason, fields = expected_acquire(m["body"])
+        if reason is None:
+            accepted_ids.setdefault(m["message_id"], fields)
+    states = set()
+    for fn, (_, rs) in accepted(folder, "STATE_NAMES", ["NAME", "state"]).items():
+        states |= {r["NAME"] for r in rs if r["NAME"] is not None}
+    want = {
+        (mid, s) for mid, f in accepted_ids.items() if f.get("id") == "PRIMARY_CARE_ACCESS" for s in states
+    }
+    rows = messages.state_fanout_manifest(spark, folder).collect()
+    assert {(r["message_id"], r["state_name"]) for r in rows} == want
+    for r in rows:
+        prefix = accepted_ids[r["message_id"]].get("fileprefix")
+        assert r["dest_file"] == (None if prefix is None else f"{prefix}-{r['state_name']}.xlsx")
+        assert len(r["candidate_urls"]) == 2 and all(r["state_name"] in u for u in r["candidate_urls"])
+    census_rows = {r["message_id"]: r for r in messages.census_request_manifest(spark, folder).collect()}
+    assert set(census_rows) == {
+        mid for mid, f in accepted_ids.items() if f.get("id") in ("STATE_NAMES", "COUNTY_NAMES", "POPULATION_BY_RACE")
+    }
+    for mid, r in census_rows.items():
+        params = dict(r["params"])
+        assert params["for"] == ("state:*" if r["workflow_id"] == "STATE_NAMES" else "county:*")
+        assert r["dest_file"] == accepted_ids[mid].get("filename") and r["url"] == accepted_ids[mid].get("url")
