@@ -149,4 +149,5 @@ def retry_failed_loads(
         .when(F.col("valid_files") > 0, "loaded")
         .otherwise("failed_again"),
     ).withColumn("rerun_at", F.current_timestamp())
-    return lake.overwrite_partitions(rerun, "load_reruns", ["message_id"])
+    stored = lake.overwrite_partitions(rerun, "load_reruns", ["message_id"])
+    return stored.select(*[F.col(c).cast("bigint") if c == "message_id" else F.col(c) for c in rerun.columns])

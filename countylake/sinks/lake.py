@@ -30,9 +30,16 @@ class SchemaMismatch(ValueError):
     """A frame's columns or types differ from the table it is written to."""
 
 
+def _type_name(t) -> str:
+    # partition values are read back with inferred types, so an integer
+    # partition column may return narrower than it was written
+    name = t.simpleString()
+    return "integral" if name in ("tinyint", "smallint", "int", "bigint") else name
+
+
 def _same_fields(a: StructType, b: StructType) -> bool:
-    return [(f.name, f.dataType.simpleString()) for f in a.fields] == [
-        (f.name, f.dataType.simpleString()) for f in b.fields
+    return [(f.name, _type_name(f.dataType)) for f in a.fields] == [
+        (f.name, _type_name(f.dataType)) for f in b.fields
     ]
 
 

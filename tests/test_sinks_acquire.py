@@ -128,3 +128,29 @@ def test_file_loads_parse_only_unseen_files(spark):
     again = loads.run_file_load(lake, more, loads.STATE_NAMES_LOAD, loads.state_name_rows)
     assert again.count() == 2
     assert lake.read("state_names_rejected").count() == 1
+
+
+def test_retry_reruns_replace_rather_than_duplicate(spark):
+    import datetime as dt
+
+    from countylake.plans import refresh
+
+    work = tempfile.mkdtemp(prefix="retry-", dir="/tmp")
+    src = os.path.join(work, "src")
+    os.makedirs(src)
+    t0 = dt.datetime(2021, 1, 1, tzinfo=dt.timezone.utc)
+    # made-up deliveries for the test: message 1 delivered three times, message 2 once
+    body = json.dumps({"message": {"attributes": {"id": "STATE_NAMES", "gcs_bucket": "b", "filename": "state_names.json"}}})
+    spark.createDataFrame(
+        [(1, t0, "data-loaded", body), (1, t0 + dt.timedelta(seconds=40), "data-loaded", body),
+         (1, t0 + dt.timedelta(seconds=90), "data-loaded", body), (2, t0, "data-loaded", body)],
+        "message_id long, received_at timestamp, subscription string, body string",
+    ).write.parquet(os.path.join(src, "ingest_messages.parquet"))
+    spark.createDataFrame(
+        [("s/state_names.json", "STATE_NAMES", t0, json.dumps([["NAME", "state"], ["Alder", "01"]]))],
+        "file_name string, workflow_id string, fetched_at timestamp, body string",
+    ).write.parquet(os.path.join(src, "landed_files.parquet"))
+    first = refresh.retry_failed_loads(spark, src).collect()
+    assert [(r["message_id"], r["failed_attempts"], r["rerun_status"]) for r in first] == [(1, 2, "loaded")]
+    again = refresh.retry_failed_loads(spark, src).collect()
+    assert len(again) == 1
