@@ -110,3 +110,13 @@ def test_state_totals_emit_only_final_dates(spark, sf0001):
     }
     # late rows past the lateness limit are dropped, never double counted
     assert all(r["reports"] <= batch[(r["state"], r["date"])] for r in got)
+
+
+def test_messages_once_survive_a_replay_from_scratch(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    lake = Lake(spark, os.path.join(work, "lake"))
+    source = f"{sf0001}/ingest_messages.parquet"
+    first = _sorted(stream_messages.load_once_per_message_from(spark, source, lake, os.path.join(work, "a")))
+    # a lost checkpoint replays every delivery; ids are replaced, never duplicated
+    again = _sorted(stream_messages.load_once_per_message_from(spark, source, lake, os.path.join(work, "b")))
+    assert first == again
