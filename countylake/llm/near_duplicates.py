@@ -22,8 +22,8 @@ With 25 bands of 5 samples, two sets at the threshold share no band with a
 probability of 4 in 10 million.
 
 Edge cases: a text without words has an empty set and links with nothing, not
-even another empty one.  Rows without an id stay alone and are kept.  Rows that repeat an id
-get a result each.
+even another empty one.  Rows without an id stay alone and are kept.  Rows
+that repeat an id get a result each; if their texts differ, the id links what either links.
 """
 
 from __future__ import annotations
@@ -227,9 +227,8 @@ def near_duplicates(
     )
 
     named = signatures.where("doc is not null and digest is not null")
-    copies = named.groupBy("digest").agg(F.min("doc").alias("doc"))
     first = stored(
-        named.join(copies, ["digest", "doc"], "left_semi").dropDuplicates(["doc"]).select("doc", "n", "bands", "sketch"),
+        named.groupBy("digest").agg(F.min(F.struct("doc", "n", "bands", "sketch")).alias("f")).select("digest", "f.*"),
         "representatives",
     )
 
@@ -251,8 +250,7 @@ def near_duplicates(
     wanted = pairs.select("doc").union(pairs.select(F.col("hub").alias("doc"))).union(large).distinct()
     sets = stored(
         texts.join(wanted, "doc", "left_semi")
-        .select("doc", per_text({"shingles": "array<long>"}, _shingle_set)("text")["shingles"].alias("shingles"))
-        .dropDuplicates(["doc"]),
+        .select("doc", per_text({"shingles": "array<long>"}, _shingle_set)("text")["shingles"].alias("shingles")),
         "shingles",
     )
     a, b = sets.alias("a"), sets.alias("b")
@@ -276,10 +274,12 @@ def near_duplicates(
         .applyInArrow(_links_in_blocks(percent, most_bits), "src long, dst long"),
         "more-links",
     )
-    joined = _components(links.union(more))
+    if not more.isEmpty():
+        joined = _components(links.union(more))
 
     return (
-        signatures.join(copies.withColumnRenamed("doc", "first"), "digest", "left")
+        signatures.select("doc", "n", "digest")
+        .join(first.select("digest", F.col("doc").alias("first")), "digest", "left")
         .join(joined.withColumnRenamed("doc", "first"), "first", "left")
         .select(
             F.col("doc").alias("doc_id"),
