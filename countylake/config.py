@@ -71,9 +71,12 @@ def parallelism(spark: SparkSession) -> int:
 
 
 def stream_checkpoint(spark: SparkSession, source_dir: str, job: str) -> str:
-    """Checkpoint location of one streaming job over one source folder."""
+    """Checkpoint location of one streaming job from one source folder into one lake.
+
+    Progress says what a lake already holds, so another lake starts from the beginning.
+    """
     base = spark.conf.get(CHECKPOINT_CONF, None) or _join(lake_root(spark), "_checkpoints")
-    return _join(base, "streams", dataset_slug(source_dir), job)
+    return _join(base, "streams", dataset_slug(dataset_lake(spark, source_dir)), job)
 
 
 def build_session(app_name: str = "countylake", master: str | None = None) -> SparkSession:

@@ -14,12 +14,14 @@ FIPS_PATTERN = r"^[0-9]{5}$"
 
 
 def pad_fips(code: Column | str) -> Column:
-    """Cast to text and left-pad with zeros to 5 characters.
+    """Cast to text and left-pad with zeros to 5 characters; a longer code stays whole."""
+    text = fips_text(code)
+    return F.when(F.length(text) < 5, F.lpad(text, 5, "0")).otherwise(text)
 
-    Like SQL ``LPAD``, a longer value is cut to its first 5 characters.
-    """
-    c = F.col(code) if isinstance(code, str) else code
-    return F.lpad(c.cast("string"), 5, "0")
+
+def cut_fips(code: Column | str) -> Column:
+    """Like :func:`pad_fips`, but a longer code is cut to its first 5 characters, as SQL ``LPAD`` does."""
+    return F.lpad(fips_text(code), 5, "0")
 
 
 def fips_text(code: Column | str) -> Column:

@@ -24,6 +24,16 @@ def utc_hour(ts: Column) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(_MICROS_PER_HOUR)))
 
 
+def hour_number(ts: Column) -> Column:
+    """Whole hours since 1970-01-01 00:00 UTC: a partition value that no time zone changes."""
+    return F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_HOUR)).cast("int")
+
+
+def hour_instant(number: Column) -> Column:
+    """The timestamp at which a numbered hour begins."""
+    return F.timestamp_seconds(number.cast("bigint") * 3600)
+
+
 def utc_text(ts: Column) -> Column:
     """``2020-10-02 12:10:00.500000 UTC``: UTC, always six fraction digits."""
     micros = F.unix_micros(ts)

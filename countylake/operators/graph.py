@@ -53,14 +53,14 @@ def _small_star(e: DataFrame) -> DataFrame:
     return out.where(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """``node, component`` where component is the smallest node id reachable.
 
     ``nodes`` adds isolated nodes (their own component).
     """
     e = _pin(_undirected(edges.select("src", "dst")))
     previous = None
-    for _ in range(max_rounds):
+    while True:
         e = _pin(_small_star(_large_star(e)))
         signature = e.agg(
             F.count("*").alias("n"), F.bit_xor(F.xxhash64("src", "dst")).alias("h")
@@ -68,8 +68,6 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_r
         if signature == previous:
             break
         previous = signature
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # after convergence every edge points from a node to its component's minimum
     labels = e.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("component"))
     roots = labels.select(F.col("component").alias("node")).distinct().withColumn(
@@ -82,7 +80,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_r
     return labelled
 
 
-def multi_source_bfs(edges: DataFrame, sources: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def multi_source_bfs(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """``node, hops, nearest`` for nodes that can reach a source along edges.
 
     ``sources`` has a ``node`` column; a source has hops 0 and is its own
@@ -98,7 +96,7 @@ def multi_source_bfs(edges: DataFrame, sources: DataFrame, max_rounds: int = 10_
     # every level is checkpointed once; the visited set is the union of levels
     visited = frontier
     level = 0
-    while level < max_rounds:
+    while True:
         level += 1
         step = (
             frontier.join(reverse, "node")
@@ -111,8 +109,6 @@ def multi_source_bfs(edges: DataFrame, sources: DataFrame, max_rounds: int = 10_
         if frontier.isEmpty():
             break
         visited = visited.unionByName(frontier)
-    else:
-        raise RuntimeError(f"search did not finish in {max_rounds} levels")
     return visited
 
 

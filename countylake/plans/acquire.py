@@ -115,10 +115,10 @@ def _fetcher(timeout_s: float):
                     try:
                         status, body = get(url, row["params"])
                     except urllib.error.HTTPError as e:
-                        result.update(status="http_error", http_status=e.code, error=str(e)[:500])
+                        result.update(status="http_error", http_status=e.code, error=str(e))
                         continue
                     except Exception as e:  # any fetch error moves on to the next candidate
-                        result.update(status="error", error=f"{type(e).__name__}: {e}"[:500])
+                        result.update(status="error", error=f"{type(e).__name__}: {e}")
                         continue
                     result.update(url_used=url, status="ok", http_status=status, content=body,
                                   n_bytes=len(body), error=None)

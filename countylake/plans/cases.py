@@ -55,17 +55,13 @@ def latest_row_key() -> Column:
     )
 
 
-def current_series(reports: DataFrame, by_series: bool = False) -> DataFrame:
+def current_series(reports: DataFrame) -> DataFrame:
     """One row per series and date: the report row landed last.
 
-    With ``by_series`` the reports are first hash-partitioned by series.  A
-    county-day is reported only about once per file that repeats it, so a
-    map-side combine saves little, while this partitioning (and the sort order
-    the aggregate leaves behind) is exactly what the per-series windows that
-    follow need: one shuffle instead of two.
+    The aggregate combines repeated reports before they are shuffled, and its
+    keys spread over series and dates, so the number of counties does not limit
+    how many tasks share the raw rows.  Windows that follow shuffle one row per county and day.
     """
-    if by_series:
-        reports = reports.repartition(*SERIES)
     best = (
         reports.groupBy(*SERIES, "date")
         .agg(F.max(latest_row_key()).alias("w"))
@@ -91,7 +87,7 @@ def with_new_cases(series: DataFrame) -> DataFrame:
 
 
 def daily_new_cases_frame(reports: DataFrame) -> DataFrame:
-    return with_new_cases(current_series(reports, by_series=True)).select(
+    return with_new_cases(current_series(reports)).select(
         *SERIES, "date", "prev_date", "cases", "new_cases", "new_deaths"
     )
 
@@ -110,9 +106,8 @@ def rolling_7day_frame(reports: DataFrame) -> DataFrame:
 
 
 def state_daily_totals_frame(reports: DataFrame) -> DataFrame:
-    # (state, date) is a subset of both grouping keys: one shuffle serves both
     return (
-        current_series(reports.repartition("state", "date"))
+        current_series(reports)
         .groupBy("state", "date")
         .agg(
             F.sum("cases").alias("cases"),
@@ -124,7 +119,7 @@ def state_daily_totals_frame(reports: DataFrame) -> DataFrame:
 
 def cumulative_regressions_frame(reports: DataFrame) -> DataFrame:
     return (
-        with_new_cases(current_series(reports, by_series=True))
+        with_new_cases(current_series(reports))
         .where(F.col("prev_date").isNotNull() & (F.col("cases") < F.col("previous_cases")))
         .select(
             *SERIES,
@@ -200,7 +195,7 @@ def approx_new_case_quantiles_frame(reports: DataFrame, accuracy: int = 10000) -
 
 
 def case_fatality_by_state_frame(reports: DataFrame) -> DataFrame:
-    series = current_series(reports, by_series=True)
+    series = current_series(reports)
     last = series.groupBy(*SERIES).agg(
         F.max(F.struct("date", "cases", "deaths")).alias("last")
     )

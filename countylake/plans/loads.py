@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countylake.config import parallelism
-from countylake.functions.timeparts import utc_hour
+from countylake.functions.timeparts import hour_instant, hour_number
 from countylake.sinks.lake import Lake, lake_for, quarantine
 from countylake.sources import csv_text
 from countylake.sources.tables import Tables
@@ -314,17 +314,23 @@ def covid_death_rows(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
 # jobs
 
 
-def unseen_files(lake: Lake, landed: DataFrame, table: str) -> DataFrame:
+def unseen_files(lake: Lake, landed: DataFrame, table: str, unit: Column | None = None) -> DataFrame:
     """Landed files neither stored in ``table`` nor listed as rejected.
 
+    Files that are judged together share a ``unit``: one unseen file then brings all files of its unit.
+
     The filter works on file names before any body is parsed, so a load run
     parses only newly landed files, however long the landing history grows.
     """
+    unseen = landed
     for name in (table, f"{table}_rejected"):
         if lake.exists(name):
             seen = lake.read(name).select("file_name").distinct()
-            landed = landed.join(seen, "file_name", "left_anti")
-    return landed
+            unseen = unseen.join(seen, "file_name", "left_anti")
+    if unit is None:
+        return unseen
+    open_units = unseen.select(unit.alias("_unit")).distinct()
+    return landed.withColumn("_unit", unit).join(open_units, "_unit", "left_semi").drop("_unit")
 
 
 def append_history(
@@ -367,6 +373,7 @@ def run_file_load(
     load: tuple[str, list[str]],
     parse: Callable[[DataFrame], tuple[DataFrame, DataFrame]],
     clock: Clock | None = None,
+    unit: Column | None = None,
 ) -> DataFrame:
     """Parse the unseen landed files of one load and append them to its history.
 
@@ -376,10 +383,10 @@ def run_file_load(
     about once.
     """
     table, columns = load
-    rows, _ = parse(unseen_files(lake, landed, table))
+    rows, _ = parse(unseen_files(lake, landed, table, unit))
     stamped = rows.select(*columns, load_instant(clock).alias("ingestion_time"))
     lake.append_new(stamped, table, key=["file_name"])
-    _, rejected = parse(unseen_files(lake, landed, table))
+    _, rejected = parse(unseen_files(lake, landed, table, unit))
     listed = rejected.withColumn("reported_at", F.current_timestamp())
     lake.append_new(listed, f"{table}_rejected", key=["file_name"])
     return lake.read_back(stamped.schema, table, None).select(*columns, "ingestion_time")
@@ -409,8 +416,9 @@ def load_household_income(
     spark: SparkSession, source_dir: str, clock: Clock | None = None
 ) -> DataFrame:
     """Append each accepted snapshot of yearly income files as one load."""
-    landed = Tables(spark, source_dir).landed_files
-    return run_file_load(lake_for(spark, source_dir), landed, INCOME_LOAD, income_rows, clock)
+    landed = Tables(spark, source_dir).landed_files.where(F.col("workflow_id") == "HOUSEHOLD_INCOME")
+    snapshot = F.substring_index("file_name", "/", 1)
+    return run_file_load(lake_for(spark, source_dir), landed, INCOME_LOAD, income_rows, clock, snapshot)
 
 
 def load_covid_deaths(spark: SparkSession, source_dir: str, clock: Clock | None = None) -> DataFrame:
@@ -570,7 +578,7 @@ def daily_case_rows(reports: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = accepted.select(
         "source_file",
         *[F.col(name).try_cast(t).alias(name) for name, t in DAILY_CASE_COLUMNS],
-        utc_hour(F.col("landed_at")).alias("landing_hour"),
+        hour_number(F.col("landed_at")).alias("landing_hour_no"),
     )
     return rows, rejected
 
@@ -585,5 +593,5 @@ def load_daily_cases_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
         reports = reports.join(loaded, "source_file", "left_anti")
     rows, rejected = daily_case_rows(reports)
     quarantine(lake, rejected, "daily_cases_rejected")
-    stored = lake.append_new(rows, "daily_cases", key=["source_file"], partition_by=["landing_hour"])
-    return stored.select(*[n for n, _ in DAILY_CASE_COLUMNS], "landing_hour")
+    stored = lake.append_new(rows, "daily_cases", key=["source_file"], partition_by=["landing_hour_no"])
+    return stored.select(*[n for n, _ in DAILY_CASE_COLUMNS], hour_instant(F.col("landing_hour_no")).alias("landing_hour"))

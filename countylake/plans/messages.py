@@ -76,7 +76,10 @@ INCOME_YEARS = (1989, 1993, *range(1995, 2019))
 
 
 def _variant(text: Column) -> Column:
-    return F.try_parse_json(text)
+    """The JSON document that ``text`` is; null if anything else stands before or behind it."""
+    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    one = (F.try_variant_get(marked, "$[1]", "string") == "0") & F.try_variant_get(marked, "$[2]", "string").isNull()
+    return F.when(one, F.try_variant_get(marked, "$[0]", "variant"))
 
 
 def _is_object(v: Column) -> Column:

@@ -1,5 +1,11 @@
 """The lake: Parquet tables under one root folder, registered in the catalog.
 
+Every load writes a folder of its own, ``<table>/load=<id>``, and is then
+published in one step: a new numbered file in ``<table>/_published`` lists all
+folders that make up the table from now on.  Readers use only what the newest
+list names.  So a job that stops before publishing leaves the table as it was,
+jobs that write the same table do not disturb each other, and a table may be read while it is replaced.
+
 * ``overwrite``      -- replace a table's contents (a rerun never duplicates)
 * ``append``         -- add rows; the stored schema is checked first, since a
                         Parquet append accepts a conflicting type and only a later
@@ -7,24 +13,27 @@
 * ``append_new``     -- idempotent append: rows whose load key (a file name, a
                         message id) is already stored are skipped, so replaying
                         a load adds nothing
-* ``overwrite_partitions`` -- dynamic partition overwrite: a rerun of a load
-                        replaces only the partitions it writes
+* ``overwrite_partitions`` -- a rerun of a load replaces only the partitions it writes
 
-Every table is also registered as an external table in a catalog database of
-the lake, with optional table properties (labels such as ``derived-table``).
-Writes go through Spark's file commit protocol, so a failed job leaves no
-partial table behind.
+Every table is also an external table in a catalog database of the lake, with
+the published folders as its partitions and optional table properties (labels such as ``derived-table``).
 """
 
 from __future__ import annotations
 
+import json
 import re
+import threading
+import uuid
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# one publication at a time within a process; between processes the numbered files decide
+_PUBLISHING = threading.RLock()
+
 
 class SchemaMismatch(ValueError):
     """A frame's columns or types differ from the table it is written to."""
@@ -57,15 +66,74 @@ class Lake:
     def qualified(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
 
+    def _files(self, path: str):
+        """The file system of a path, and the path as that file system knows it."""
+        jvm = self.spark.sparkContext._jvm
+        where = jvm.org.apache.hadoop.fs.Path(path)
+        return where.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), where
+
+    def _listed(self, path: str) -> list:
+        fs, where = self._files(path)
+        return list(fs.listStatus(where)) if fs.exists(where) else []
+
+    # -- publication -----------------------------------------------------
+    def _published(self, table: str) -> tuple[int, dict]:
+        """Number and contents of the newest complete list of a table."""
+        numbers = sorted((int(s.getPath().getName()) for s in self._listed(f"{self.path(table)}/_published")), reverse=True)
+        for number in numbers:
+            fs, where = self._files(f"{self.path(table)}/_published/{number:09d}")
+            stream = fs.open(where)
+            try:
+                text = bytes(stream.readAllBytes()).decode()
+            finally:
+                stream.close()
+            if text.endswith("}\n"):  # else another job is writing it just now
+                return numbers[0], json.loads(text)
+        return (numbers[0] if numbers else 0), {"folders": []}
+
+    def _publish(self, table: str, change) -> None:
+        """Publish ``change(contents)``; start again if another job published meanwhile."""
+        with _PUBLISHING:
+            while True:
+                number, contents = self._published(table)
+                new = change(contents)
+                fs, where = self._files(f"{self.path(table)}/_published/{number + 1:09d}")
+                try:
+                    stream = fs.create(where, False)
+                except Py4JJavaError as error:
+                    if fs.exists(where):
+                        continue
+                    raise error
+                try:
+                    stream.write(bytearray((json.dumps(new) + "\n").encode()))
+                finally:
+                    stream.close()
+                return
+
+    def _write(self, df: DataFrame, table: str, partition_by: list[str] | None) -> list[str]:
+        """Write a load of its own; returns its folders below the table's."""
+        load = f"load={uuid.uuid4().hex}"
+        df.write.partitionBy(*(partition_by or [])).parquet(f"{self.path(table)}/{load}")
+        folders = [load]
+        for _ in partition_by or []:
+            folders = [
+                f"{folder}/{s.getPath().getName()}"
+                for folder in folders
+                for s in self._listed(f"{self.path(table)}/{folder}")
+                if s.isDirectory() and "=" in s.getPath().getName()
+            ]
+        return folders
+
+    # -- reads -----------------------------------------------------------
+    def folders(self, table: str) -> list[str]:
+        return self._published(table)[1]["folders"]
+
     def exists(self, table: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(table)).schema
-            return True
-        except AnalysisException:
-            return False
+        return bool(self.folders(table))
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table))
+        paths = [f"{self.path(table)}/{folder}" for folder in self.folders(table)]
+        return self.spark.read.option("basePath", self.path(table)).parquet(*paths).drop("load")
 
     def read_back(self, schema: StructType, table: str, partition_by: list[str] | None) -> DataFrame:
         """Read back a table just written, even when it holds no rows yet."""
@@ -73,29 +141,43 @@ class Lake:
             return self.read(table)
         parts = partition_by or []
         fields = [f for f in schema.fields if f.name not in parts] + [schema[p] for p in parts]
-        return self.spark.read.schema(StructType(fields)).parquet(self.path(table))
+        return self.spark.createDataFrame([], StructType(fields))
 
     # -- catalog ---------------------------------------------------------
     def register(self, table: str, properties: dict[str, str] | None = None) -> None:
-        """Register the table's folder as an external catalog table.
+        """Make the catalog's table show exactly the published folders.
 
-        A partitioned table that holds no rows yet has no files to take its
-        schema from; it is registered by a later write that adds rows.
+        A table that holds no rows yet has no files to take its schema from; it
+        is registered by a later write that adds rows.
         """
-        if not self.exists(table):
-            return
-        spark = self.spark
-        spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/_catalog'"
-        )
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} USING parquet "
-            f"LOCATION '{self.path(table)}'"
-        )
-        if properties:
-            props = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
-            spark.sql(f"ALTER TABLE {self.qualified(table)} SET TBLPROPERTIES ({props})")
-        spark.sql(f"REFRESH TABLE {self.qualified(table)}")
+        with _PUBLISHING:
+            folders = self.folders(table)
+            if not folders:
+                return
+            spark, name = self.spark, self.qualified(table)
+            keys = [part.split("=", 1)[0] for part in folders[0].split("/")]
+            stored = self.read(table).schema
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stored.fields)
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/_catalog'")
+            spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {name} ({columns}, `load` string) USING parquet "
+                f"PARTITIONED BY ({', '.join(f'`{k}`' for k in keys)}) LOCATION '{self.path(table)}'"
+            )
+            known = {row[0] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+
+            def specs(which: set[str]) -> list[str]:
+                pairs = ([part.split("=", 1) for part in folder.split("/")] for folder in sorted(which))
+                return [f"PARTITION ({', '.join(f'`{k}` = \'{v}\'' for k, v in pair)})" for pair in pairs]
+
+            gone, new = specs(known - set(folders)), specs(set(folders) - known)
+            for start in range(0, len(gone), 500):
+                spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(gone[start : start + 500])}")
+            for start in range(0, len(new), 500):
+                spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(new[start : start + 500])}")
+            if properties:
+                props = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
+                spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({props})")
+            spark.sql(f"REFRESH TABLE {name}")
 
     def properties(self, table: str) -> dict[str, str]:
         rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)}").collect()
@@ -119,10 +201,8 @@ class Lake:
         partition_by: list[str] | None = None,
         properties: dict[str, str] | None = None,
     ) -> DataFrame:
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(table))
+        folders = self._write(df, table, partition_by)
+        self._publish(table, lambda now: {"folders": folders})
         self.register(table, properties)
         return self.read_back(df.schema, table, partition_by)
 
@@ -134,10 +214,8 @@ class Lake:
         properties: dict[str, str] | None = None,
     ) -> DataFrame:
         self.check_schema(df, table)
-        writer = df.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(table))
+        folders = self._write(df, table, partition_by)
+        self._publish(table, lambda now: {"folders": now["folders"] + folders})
         self.register(table, properties)
         return self.read_back(df.schema, table, partition_by)
 
@@ -150,8 +228,8 @@ class Lake:
     ) -> DataFrame:
         """Append the rows whose load key is not stored yet.
 
-        A load key is a whole unit of loading (a file, a message), so either all
-        of its rows are stored or none are, and a replay adds nothing.
+        A load key is a whole unit of loading (a file, a message) that one call
+        brings completely, and calls are published as a whole: either all of its rows are stored or none are.
         """
         if self.exists(table):
             stored = self.read(table).select(*key).distinct()
@@ -161,15 +239,16 @@ class Lake:
     def overwrite_partitions(
         self, df: DataFrame, table: str, partition_by: list[str]
     ) -> DataFrame:
-        """Replace only the partitions present in ``df`` (dynamic overwrite)."""
-        if self.exists(table):
-            self.check_schema(df, table)
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
-            .parquet(self.path(table))
-        )
+        """Replace only the partitions present in ``df``."""
+        self.check_schema(df, table)
+        folders = self._write(df, table, partition_by)
+        replaced = {folder.split("/", 1)[1] for folder in folders}
+
+        def replace(now: dict) -> dict:
+            kept = [folder for folder in now["folders"] if folder.split("/", 1)[1] not in replaced]
+            return {"folders": kept + folders}
+
+        self._publish(table, replace)
         self.register(table)
         return self.read_back(df.schema, table, partition_by)
 

@@ -25,9 +25,13 @@ JSON_WORKFLOWS = ("STATE_NAMES", "COUNTY_NAMES", "POPULATION_BY_RACE", "HOUSEHOL
 
 def parse_values(body: Column) -> Column:
     """``array<array<string>>`` of the document, null unless it is an array of arrays."""
-    stripped = F.regexp_replace(body, r"^\s+|\s+$", "")
-    whole = stripped.startswith("[") & stripped.endswith("]")
-    return F.when(whole, F.from_json(body, VALUES_SCHEMA))
+    # a reader stops at the end of the first document; an end mark behind it shows that nothing else follows
+    marked = F.from_json(
+        F.concat(F.lit("["), body, F.lit(',[["#end"]]]')), f"array<{VALUES_SCHEMA}>", {"allowSingleQuotes": "false"}
+    )
+    values = F.get(marked, 0)
+    ended = (F.size(marked) == 2) & (F.get(F.get(F.get(marked, 1), 0), 0) == "#end")
+    return F.when(ended & F.forall(values, lambda row: row.isNotNull()), values)
 
 
 def with_values(files: DataFrame, body: str = "body") -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from countylake.config import stream_checkpoint
 from countylake.plans.cases import current_table, merge_into_current
 from countylake.plans.loads import DAILY_CASE_COLUMNS
-from countylake.functions.timeparts import utc_date, utc_hour
+from countylake.functions.timeparts import hour_instant, hour_number, utc_date
 from countylake.sinks.lake import Lake, lake_for
 from countylake.sources.tables import split_source, table_path
 
@@ -57,23 +57,30 @@ def case_file_rows(reports: DataFrame) -> DataFrame:
     return reports.select(
         "source_file",
         *[F.col(name) for name, _ in DAILY_CASE_COLUMNS],
-        utc_hour(F.col("landed_at")).alias("landing_hour"),
+        hour_number(F.col("landed_at")).alias("landing_hour_no"),
+        "landed_part",
     )
 
 
 def append_case_files(lake: Lake, batch: DataFrame) -> None:
-    """Append the batch's files that the table does not hold yet."""
-    lake.append_new(case_file_rows(batch), HISTORY_TABLE, key=["source_file"], partition_by=["landing_hour"])
+    """Append the batch's parts that the table does not hold yet.
+
+    A micro-batch always brings whole Parquet parts, while the rows of one
+    ``source_file`` may lie in several of them; so the part is what is loaded once.
+    """
+    lake.append_new(case_file_rows(batch), HISTORY_TABLE, key=["landed_part"], partition_by=["landing_hour_no"])
 
 
 def stream_daily_case_files_from(
     spark: SparkSession, source: str, lake: Lake, checkpoint: str, max_files: int | None = None
 ) -> DataFrame:
-    stream = read_case_stream(spark, source, max_files)
+    stream = read_case_stream(spark, source, max_files).withColumn("landed_part", F.col("_metadata.file_path"))
     writer = stream.writeStream.foreachBatch(lambda batch, _id: append_case_files(lake, batch))
     _run(writer, checkpoint)
     return lake.read(HISTORY_TABLE).select(
-        "source_file", *[n for n, _ in DAILY_CASE_COLUMNS], "landing_hour"
+        "source_file",
+        *[n for n, _ in DAILY_CASE_COLUMNS],
+        hour_instant(F.col("landing_hour_no")).alias("landing_hour"),
     )
 
 
