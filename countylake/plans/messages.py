@@ -77,9 +77,11 @@ INCOME_YEARS = (1989, 1993, *range(1995, 2019))
 
 def _variant(text: Column) -> Column:
     """The JSON document that ``text`` is; null if anything else stands before or behind it."""
-    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
-    one = (F.try_variant_get(marked, "$[1]", "string") == "0") & F.try_variant_get(marked, "$[2]", "string").isNull()
-    return F.when(one, F.try_variant_get(marked, "$[0]", "variant"))
+    marked = F.try_variant_get(
+        F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]"))), "$", "array<variant>"
+    )
+    # a filter over an array of one keeps the parsed text a single expression
+    return F.get(F.get(F.filter(F.array(marked), lambda parts: F.size(parts) == 2), 0), 0)
 
 
 def _is_object(v: Column) -> Column:

@@ -29,9 +29,13 @@ def parse_values(body: Column) -> Column:
     marked = F.from_json(
         F.concat(F.lit("["), body, F.lit(',[["#end"]]]')), f"array<{VALUES_SCHEMA}>", {"allowSingleQuotes": "false"}
     )
-    values = F.get(marked, 0)
-    ended = (F.size(marked) == 2) & (F.get(F.get(F.get(marked, 1), 0), 0) == "#end")
-    return F.when(ended & F.forall(values, lambda row: row.isNotNull()), values)
+
+    def whole(parts: Column) -> Column:
+        ended = (F.size(parts) == 2) & (F.get(F.get(F.get(parts, 1), 0), 0) == "#end")
+        return ended & F.forall(F.get(parts, 0), lambda row: row.isNotNull())
+
+    # a filter over an array of one keeps the parsed text a single expression
+    return F.get(F.get(F.filter(F.array(marked), whole), 0), 0)
 
 
 def with_values(files: DataFrame, body: str = "body") -> DataFrame:
