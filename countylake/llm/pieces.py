@@ -45,7 +45,7 @@ def cuts_hold(pieces: list[str]) -> bool:
 class PieceCoder:
     """Encodes and decodes texts with the pieces and scores of one model file."""
 
-    def __init__(self, path: str, remembered: int = 500_000):
+    def __init__(self, path: str, remembered: int = 100_000):
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         count = model.vocab_size()
         pieces = [model.id_to_piece(k) for k in range(count)]
