@@ -132,18 +132,19 @@ def cumulative_regressions_frame(reports: DataFrame) -> DataFrame:
     )
 
 
-def top_counties_weekly_frame(reports: DataFrame, top: int = 10) -> DataFrame:
-    """Per Monday-based week, the ``top`` series with the most new cases."""
+def weekly_new_cases(reports: DataFrame) -> DataFrame:
+    """New cases of each series with a code per Monday-based week, where any are known."""
     daily = daily_new_cases_frame(reports).where(F.col("fips").isNotNull())
-    weekly = (
-        daily.withColumn("week_start", week_start(F.col("date")))
-        .groupBy("week_start", *SERIES)
-        .agg(
-            F.sum("new_cases").alias("weekly_new_cases"),
-            F.count("new_cases").alias("_values"),
-        )
-        .where(F.col("_values") > 0)
+    return (
+        daily.groupBy(week_start(F.col("date")).alias("week_start"), *SERIES)
+        .agg(F.sum("new_cases").alias("weekly_new_cases"))
+        .where(F.col("weekly_new_cases").isNotNull())
     )
+
+
+def top_counties_weekly_frame(reports: DataFrame, top: int = 10) -> DataFrame:
+    """Per Monday-based week, the ``top`` series with the most new cases."""
+    weekly = weekly_new_cases(reports)
     rank = F.row_number().over(
         Window.partitionBy("week_start").orderBy(
             F.col("weekly_new_cases").desc(), "fips", "state", "county"

@@ -14,6 +14,7 @@ from countylake.config import checkpoint_dir
 from countylake.functions.fips import county_code
 from countylake.operators.latest import file_sequence, latest_by, snapshot_diff
 from countylake.plans.loads import (
+    RANKING_SHEET,
     county_name_rows,
     income_rows,
     population_rows,
@@ -292,6 +293,32 @@ def primary_care_latest_frame(sheet_rows: DataFrame) -> DataFrame:
     )
 
 
+def ranked_measures_frame(sheet_rows: DataFrame) -> DataFrame:
+    """Every filled measure cell of the ranking sheets as one row, under its header's name."""
+    sheet = sheet_rows.where(F.col("sheet") == RANKING_SHEET)
+    header = sheet.where("row_no = 3").select("workbook", F.col("cells").alias("header"))
+    counties = sheet.where((F.col("row_no") >= 4) & F.get("cells", F.lit(0)).rlike(r"^[0-9]{5}\z"))
+    first = 3  # the code, the state and the county stand before the measures
+    cells = counties.select(
+        "workbook",
+        "row_no",
+        F.get("cells", F.lit(0)).alias("county_fips_code"),
+        F.posexplode(F.slice("cells", first + 1, F.greatest(F.size("cells") - first, F.lit(0)))).alias("at", "value_text"),
+    ).where("value_text <> ''")
+    position = F.col("at") + first
+    measure = F.get("header", position)
+    number = F.trim("value_text")
+    return cells.join(header, "workbook", "left").select(
+        "workbook",
+        "row_no",
+        position.alias("position"),
+        "county_fips_code",
+        F.when(measure != "", measure).alias("measure"),
+        "value_text",
+        F.when(number.rlike(r"^-?[0-9]+(\.[0-9]+)?\z"), number.try_cast("double")).alias("value"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # jobs
 
@@ -362,6 +389,10 @@ def primary_care_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     return primary_care_latest_frame(Tables(spark, source_dir).care_sheet_rows)
 
 
+def ranked_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ranked_measures_frame(Tables(spark, source_dir).care_sheet_rows)
+
+
 def release_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
     return release_states(Tables(spark, source_dir).care_sheet_rows)
 

@@ -466,6 +466,8 @@ def load_county_adjacency(
 # ---------------------------------------------------------------------------
 # primary care workbooks
 
+RANKING_SHEET = "Ranked Measure Data"
+
 
 def release_of(workbook: Column) -> Column:
     return F.regexp_extract(workbook, r"^(.*)-[^-]*$", 1)
@@ -512,7 +514,7 @@ def primary_care_rows(sheet_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         return F.when(v != "", v)
 
     data = (
-        sheet_rows.where((F.col("sheet") == "Ranked Measure Data") & (F.col("row_no") >= 4))
+        sheet_rows.where((F.col("sheet") == RANKING_SHEET) & (F.col("row_no") >= 4))
         .withColumn("release", release_of(F.col("workbook")))
         .join(complete, "release", "left_semi")
     )

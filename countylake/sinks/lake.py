@@ -6,7 +6,8 @@ folders that make up the table from now on.  Readers use only what the newest
 list names.  So a job that stops before publishing leaves the table as it was,
 jobs that write the same table do not disturb each other, and a table may be read while it is replaced.
 
-* ``overwrite``      -- replace a table's contents (a rerun never duplicates)
+* ``overwrite``      -- replace a table's contents (a rerun never duplicates), if asked
+                        after a check against a declared schema
 * ``append``         -- add rows; the stored schema is checked first, since a
                         Parquet append accepts a conflicting type and only a later
                         read fails
@@ -52,6 +53,18 @@ def _same_fields(a: StructType, b: StructType) -> bool:
     ]
 
 
+def conforming(df: DataFrame, table: str, declared: StructType) -> DataFrame:
+    """``df`` if it has the declared columns and types; a null in a required column fails the write."""
+    if [(f.name, f.dataType) for f in df.schema] != [(f.name, f.dataType) for f in declared]:
+        raise SchemaMismatch(f"{table}: declared {declared.simpleString()} but got {df.schema.simpleString()}")
+    return df.select(*[
+        F.col(f.name)
+        if f.nullable
+        else F.coalesce(F.col(f.name), F.raise_error(F.lit(f"{table}: {f.name} is required")).cast(f.dataType)).alias(f.name)
+        for f in declared
+    ])
+
+
 class Lake:
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
@@ -200,7 +213,10 @@ class Lake:
         table: str,
         partition_by: list[str] | None = None,
         properties: dict[str, str] | None = None,
+        declared: StructType | None = None,
     ) -> DataFrame:
+        if declared is not None:
+            df = conforming(df, table, declared)
         folders = self._write(df, table, partition_by)
         self._publish(table, lambda now: {"folders": folders})
         self.register(table, properties)
