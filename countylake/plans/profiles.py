@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from countylake.functions.fips import pad_fips
 from countylake.operators.latest import latest_by
@@ -33,12 +33,22 @@ from countylake.sinks.lake import lake_for
 from countylake.sources.tables import Tables
 
 PROFILE_TABLE = "county_health_profile"
-PROFILE_SCHEMA = StructType.fromDDL(
-    "county_fips_code string not null, lsad_name string not null, population bigint, "
-    "share_black double, share_hispanic double, income_year bigint, median_income bigint, "
-    "poverty_rate double, residents_per_physician bigint, facilities bigint, cases bigint, "
-    "covid_deaths bigint, cases_per_100k double, deaths_per_100k double"
-)
+PROFILE_SCHEMA = StructType([
+    StructField("county_fips_code", StringType(), nullable=False),
+    StructField("lsad_name", StringType(), nullable=False),
+    StructField("population", LongType()),
+    StructField("share_black", DoubleType()),
+    StructField("share_hispanic", DoubleType()),
+    StructField("income_year", LongType()),
+    StructField("median_income", LongType()),
+    StructField("poverty_rate", DoubleType()),
+    StructField("residents_per_physician", LongType()),
+    StructField("facilities", LongType()),
+    StructField("cases", LongType()),
+    StructField("covid_deaths", LongType()),
+    StructField("cases_per_100k", DoubleType()),
+    StructField("deaths_per_100k", DoubleType()),
+])
 
 #: Groups whose deaths are compared: name, deaths column, population column.
 DEATH_GROUPS = (
