@@ -15,6 +15,8 @@ The same functions work on batch and streaming frames: decoding is stateless.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -153,10 +155,10 @@ def decode_acquire_frame(messages: DataFrame) -> DataFrame:
     )
 
 
-def decode_load_frame(messages: DataFrame) -> DataFrame:
-    """One row per load delivery with request fields and a reject reason."""
+def decode_load_frame(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per load delivery with request fields, a reject reason and the columns to ``keep``."""
     rows = messages.where(F.col("subscription") == LOAD).select(
-        "message_id", "received_at", _variant(F.col("body")).alias("_b")
+        "message_id", "received_at", *keep, _variant(F.col("body")).alias("_b")
     )
     b = F.col("_b")
     msg = F.try_variant_get(b, "$.message", "variant")
@@ -178,6 +180,7 @@ def decode_load_frame(messages: DataFrame) -> DataFrame:
         fields[3],
         fields[4],
         reason.alias("reject_reason"),
+        *keep,
     )
 
 
