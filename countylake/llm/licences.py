@@ -21,7 +21,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Known sentences of licences and licence notices, by identifier.
+#: Where a text is cut; a known sentence must not be cut there itself.
+SENTENCE_END = r"(?<=[.!?:])\s+|\n"
+
+#: Known sentences of licences and licence notices, by identifier.  Those of "... is free software: you can
+#: redistribute it ..." start after the colon, where texts are cut.
 SENTENCES = {
     "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
     "mit-notice": "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
@@ -37,7 +41,7 @@ SENTENCES = {
     "apache-2": "Licensed under the Apache License, Version 2.0.",
     "apache-2-header": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
     "apache-copy": "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
-    "gpl-family": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "gpl-family": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     "gpl-2-family": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
     "or-later": "Any later version of the License may be used.",
 } | {
@@ -90,7 +94,7 @@ def _normalised(sentence: Column) -> Column:
 
 def _known(text: Column, known: Column) -> Column:
     """The identifiers of the known sentences of a text, in their order."""
-    sentences = F.split(text, r"(?<=[.!?:])\s+|\n")
+    sentences = F.split(text, SENTENCE_END)
     return F.filter(F.transform(sentences, lambda s: F.element_at(known, _normalised(s))), lambda k: k.isNotNull())
 
 

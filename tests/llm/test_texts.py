@@ -80,6 +80,17 @@ def test_licences_by_sentence_and_rule(spark):
     assert [r.l["names"] for r in rows] == [*texts.values(), *([] for _ in ODD_TEXTS)]
 
 
+def test_every_sentence_and_rule_is_found_in_its_own_text(spark):
+    known, rules = licences.SENTENCES, licences.RULES
+    texts = [*(f"{s}\nlicence" for s in known.values()), *(" ".join(known[k] for k in run) for _, run in rules)]
+    texts.append("This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\n"
+                 "the Free Software Foundation, either version 3 of the License, or\n(at your option) any later version.\n\nThis program is distributed")
+    rows = frame(spark, texts).select("doc_id", licences.licences("text").alias("l")).orderBy("doc_id").collect()
+    assert [k for k, r in zip(known, rows) if k not in r.l.sentences] == []
+    assert [name for (name, _), r in zip(rules, rows[len(known) :]) if r.l["names"] != [name]] == []
+    assert rows[-1].l["names"] == ["GPL-3.0-or-later"]
+
+
 def test_every_known_sentence_has_a_sign():
     assert all(any(sign in s.lower() for sign in licences.SIGNS) for s in licences.SENTENCES.values() if not s.startswith("Any"))
 
