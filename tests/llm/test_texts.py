@@ -91,6 +91,31 @@ def test_every_sentence_and_rule_is_found_in_its_own_text(spark):
     assert rows[-1].l["names"] == ["GPL-3.0-or-later"]
 
 
+def test_licences_of_published_notices(spark):
+    bsd = " ".join(licences.SENTENCES[k] for k in ("bsd-grant", "bsd-source", "bsd-binary"))
+    texts = {
+        f"{bsd}\n * Neither the name of Google Inc. nor the names of its\ncontributors may be used to endorse or promote products derived from\n"
+        "this software without specific prior written permission.": ["BSD-3-Clause"],
+        "This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General Public\nLicense as published by the Free Software "
+        "Foundation; either\nversion 2.1 of the License, or (at your option) any later version.\n": ["LGPL-2.1-or-later"],
+        "Tool is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the "
+        "Free Software Foundation, either version 3 of the License, or (at your option) any later version.": ["AGPL-3.0-or-later"],
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": ["CC-BY-4.0"],
+        "The photo is licensed under the Creative Commons Attribution-ShareAlike 3.0 Unported license.": ["CC-BY-SA-3.0"],
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy": ["MPL-2.0"],
+        "This program and the accompanying materials are made\navailable under the terms of the Eclipse Public License 2.0\nwhich is available at https://www.eclipse.org/legal/epl-2.0/": ["EPL-2.0"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "To the extent possible under law, J. Doe has waived all copyright and related or neighboring rights to Maps.": ["CC0-1.0"],
+        "Distributed under the Boost Software License, Version 1.0.\n(See accompanying file": ["BSL-1.0"],
+        "This project is licensed under the MIT License - see the LICENSE file for details.": ["MIT"],
+        "/* SPDX-License-Identifier: GPL-2.0-or-later */\nint x;": ["GPL-2.0-or-later"],
+        "This is not licensed under the MIT License.": [],
+        "Ask whether it is released under the MIT License.": [],
+    }
+    rows = frame(spark, list(texts)).select("doc_id", licences.licences("text").alias("l")).orderBy("doc_id").collect()
+    assert [r.l["names"] for r in rows] == list(texts.values())
+
+
 def test_every_known_sentence_has_a_sign():
     assert all(any(sign in s.lower() for sign in licences.SIGNS) for s in licences.SENTENCES.values() if not s.startswith("Any"))
 
