@@ -20,8 +20,13 @@ LEAST_LANGUAGE_SHARE = 0.5
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters or without a main language; fill in missing languages."""
+    """Drop documents without letters or without a main language; fill in missing languages.
+
+    If no document is labelled, there is no language to learn: all texts with letters stay, without a language.
+    """
     model = language_id.learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.select(F.struct("*").alias("row"), language_id.languages("text", model).alias("found"))
     kept = found.where((F.col("found.lang") != language_id.UNKNOWN) & (F.col("found.score") >= LEAST_LANGUAGE_SHARE))
     return kept.withColumn(

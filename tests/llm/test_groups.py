@@ -108,3 +108,10 @@ def test_pipeline_keeps_clean_documents(spark, scratch):
     assert set(got) == {*range(12), 15}
     assert all(got[k].text == clean[k] and got[k].lang == "en" and got[k].piece_ids and got[k].found == k for k in range(12))
     assert got[15].text == "a [secret] here and there" and got[15].n_chars == len(got[15].text)
+
+
+def test_unlabelled_documents_stay(spark):
+    texts = ["some words", "слова", "1 2 3", "", None]
+    docs = spark.createDataFrame([(k, t, None) for k, t in enumerate(texts)], "doc_id long, text string, lang string")
+    got = corpus_pipeline.identify_languages(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text, r.lang) for r in got) == [(0, "some words", None), (1, "слова", None)]
