@@ -1,7 +1,8 @@
 """Secret scans: credentials by their form, random strings by how badly they tokenise.
 
 Three patterns find assigned secrets, cloud access keys and long hexadecimal
-strings.  Any other long run of token characters is cut into tokens of a byte-level BPE
+strings.  Any other long run of token characters is cut at words that separators join to
+it, as in the path of a URL, and what lies between them is cut into tokens of a byte-level BPE
 vocabulary: natural words and code identifiers need few tokens, while keys and
 passwords drawn at random get barely more than one character per token.  Strings
 with the form of a known digest, a UUID, a number or an identifier made of
@@ -14,6 +15,7 @@ that overlaps a span of another kind is not reported twice.
 from __future__ import annotations
 
 import base64
+import itertools
 import re
 
 import tiktoken
@@ -41,6 +43,12 @@ DIGEST_OR_UUID = re.compile(
 )
 #: Numbers, and words joined by - _ / + = or by capitals, perhaps with a number at a word's end.
 IDENTIFIER = re.compile(r"[-_/+=]*(?:(?:[A-Z]?[a-z]{2,}|[A-Z]{2,}|[A-Za-z])?[0-9]*(?:[-_/+=]+|$)|[A-Z]?[a-z]{3,}(?=[A-Z]))+")
+SEPARATORS = re.compile(r"[-_/+=]+")
+PADDING = re.compile(r"={1,2}(?![A-Za-z0-9=])")
+#: A digest or UUID that stands between separators.
+NAMED = re.compile(rf"(?<![0-9A-Za-z]){DIGEST_OR_UUID.pattern}(?![0-9A-Za-z])")
+#: Shorter words do not end a random string, since base64 has separators of its own; longer ones do in any case.
+LEAST_WORD, SURE_WORD = 4, 8
 #: Characters per token below which a string counts as random.
 LEAST_EFFICIENCY = 1.9
 
@@ -70,6 +78,33 @@ def is_random(candidate: str, encoding: tiktoken.Encoding, least: float = LEAST_
     return len(candidate) < least * len(encoding.encode_ordinary(candidate))
 
 
+def _is_word(part: str, encoding: tiktoken.Encoding, least: float) -> bool:
+    if len(part) < LEAST_WORD:
+        return False
+    ordinary = IDENTIFIER.fullmatch(part) is not None
+    if len(part) >= SURE_WORD and ordinary:
+        return True
+    return (ordinary or len(part) >= SURE_WORD) and len(part) >= least * len(encoding.encode_ordinary(part))
+
+
+def random_parts(run: str, encoding: tiktoken.Encoding, least: float = LEAST_EFFICIENCY) -> list[tuple[int, int]]:
+    """(start, end) of the random strings in a run of token characters, without the words joined to them."""
+    found, start, end, at = [], None, 0, 0
+    for separator in [*SEPARATORS.finditer(run), None]:
+        stop = separator.start() if separator else len(run)
+        word = _is_word(run[at:stop], encoding, least)
+        if not word and stop > at:
+            start, end = at if start is None else start, stop
+        if start is not None and (word or separator is None):
+            if padding := PADDING.match(run, end):
+                end = padding.end()
+            if end - start >= LEAST_RANDOM and is_random(run[start:end], encoding, least):
+                found.append((start, end))
+            start = None
+        at = separator.end() if separator else stop
+    return found or ([(0, len(run))] if is_random(run, encoding, least) else [])
+
+
 def find_secrets(text: str, encoding: tiktoken.Encoding, least: float = LEAST_EFFICIENCY) -> list[tuple[int, int, str]]:
     """(start, end, kind) of every secret, by start and then by the order of ``KINDS``."""
     raw = text.encode()
@@ -83,10 +118,17 @@ def find_secrets(text: str, encoding: tiktoken.Encoding, least: float = LEAST_EF
     if max(map(len, raw.translate(_HEX_ONLY).split()), default=0) >= LEAST_HEX:
         found += [(*m.span(), "hex") for m in HEX.finditer(text)]
     if max(map(len, raw.translate(_TOKEN_ONLY).split()), default=0) >= LEAST_RANDOM:
-        known = sorted(found)
+        known, first = sorted(found), 0
         for m in CANDIDATE.finditer(text):
-            if not any(s < m.end() and m.start() < e for s, e, _ in known) and is_random(m[0], encoding, least):
-                found.append((*m.span(), "random"))
+            while first < len(known) and known[first][1] <= m.start():
+                first += 1
+            taken = [(s, e) for s, e, _ in itertools.takewhile(lambda span: span[0] < m.end(), known[first:])]
+            taken += [(m.start() + n.start(), m.start() + n.end()) for n in NAMED.finditer(m[0])]
+            at = m.start()
+            for s, e in [*sorted(taken), (m.end(), m.end())]:
+                if s - at >= LEAST_RANDOM:
+                    found += [(at + a, at + b, "random") for a, b in random_parts(text[at:s], encoding, least)]
+                at = max(at, e)
     return sorted(found, key=lambda span: (span[0], KINDS.index(span[2])))
 
 

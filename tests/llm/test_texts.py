@@ -142,6 +142,19 @@ def test_secrets_by_form_and_by_tokens(spark):
     assert not any(span.startswith("random") for span in got[len(texts) - 1])
 
 
+def test_words_and_digests_do_not_hide_a_random_string():
+    encoding = secret_scan.load_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
+    key, base64_key = "qT7vX2zLp9RkW4mYc8HdJ3s", "qT7vX2z/Lp9+RkW4mYc8HdJ3sA=="  # made up for the test
+    digest, uuid = "d41d8cd98f00b204e9800998ecf8427e", "123e4567-e89b-12d3-a456-426614174000"
+    path = "com/documents/shared/download/public/invitation/"
+    for before in ("", path, f"{path}{digest}/", f"{path}{uuid}/"):
+        for secret in (key, base64_key):
+            for after in ("", "/confirm/account"):
+                found = secret_scan.find_secrets(before + secret + after, encoding)
+                assert [f for f in found if f[2] == "random"] == [(len(before), len(before + secret), "random")]
+    assert secret_scan.find_secrets(f"{path}{uuid}/v1beta2/projects", encoding) == []
+
+
 def test_redaction_leaves_all_else(spark):
     texts = ["a token = abcdefghijklmn, b", None, "", "nothing here"]
     got = [r.text for r in secret_scan.redact(frame(spark, texts)).orderBy("doc_id").collect()]
