@@ -23,6 +23,7 @@ the published folders as its partitions and optional table properties (labels su
 from __future__ import annotations
 
 import json
+import os
 import re
 import threading
 import uuid
@@ -100,7 +101,7 @@ class Lake:
                 text = bytes(stream.readAllBytes()).decode()
             finally:
                 stream.close()
-            if text.endswith("}\n"):  # else another job is writing it just now
+            if text.endswith("}\n"):  # else its job stopped before lists were written aside
                 return numbers[0], json.loads(text)
         return (numbers[0] if numbers else 0), {"folders": []}
 
@@ -110,18 +111,37 @@ class Lake:
             while True:
                 number, contents = self._published(table)
                 new = change(contents)
-                fs, where = self._files(f"{self.path(table)}/_published/{number + 1:09d}")
-                try:
-                    stream = fs.create(where, False)
-                except Py4JJavaError as error:
-                    if fs.exists(where):
-                        continue
-                    raise error
-                try:
-                    stream.write(bytearray((json.dumps(new) + "\n").encode()))
-                finally:
-                    stream.close()
-                return
+                if self._numbered(table, number + 1, json.dumps(new) + "\n"):
+                    return
+
+    def _numbered(self, table: str, number: int, text: str) -> bool:
+        """Give a complete list its number; False if another list has it."""
+        fs, where = self._files(f"{self.path(table)}/_published/{number:09d}")
+        _, aside = self._files(f"{self.path(table)}/_publishing/{uuid.uuid4().hex}")
+        fs.mkdirs(where.getParent())
+        stream = fs.create(aside, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        try:
+            folder, source = fs.resolvePath(where.getParent()).toUri(), fs.resolvePath(aside).toUri()
+            if folder.getScheme() == "file":  # a local rename would replace the other list
+                os.link(source.getPath(), f"{folder.getPath()}/{where.getName()}")
+                return True
+            if fs.rename(aside, where):
+                return True
+        except FileExistsError:
+            return False
+        except Py4JJavaError:
+            if not fs.exists(where):
+                raise
+            return False
+        finally:
+            fs.delete(aside, False)
+        if not fs.exists(where):
+            raise OSError(f"{table}: list {number} cannot be published")
+        return False
 
     def _write(self, df: DataFrame, table: str, partition_by: list[str] | None) -> list[str]:
         """Write a load of its own; returns its folders below the table's."""

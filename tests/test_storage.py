@@ -1,6 +1,7 @@
 """Storage and source rules on small hand-made cases."""
 
 import datetime as dt
+import json
 import os
 import tempfile
 from concurrent.futures import ThreadPoolExecutor
@@ -35,6 +36,21 @@ def test_a_load_is_seen_only_once_it_is_published(spark, scratch):
     assert [r.a for r in lake.read("t").collect()] == [1]
 
 
+def test_a_load_published_while_another_is_being_written_keeps_both(spark, scratch, monkeypatch):
+    lake = Lake(spark, tempfile.mkdtemp(dir=scratch))
+    lake.append(spark.range(1), "numbers")
+    dumps, waiting = json.dumps, [spark.range(10, 11)]
+
+    def dumps_after_another_load(value):
+        if waiting:
+            Lake(spark, lake.root).append(waiting.pop(), "numbers")
+        return dumps(value)
+
+    monkeypatch.setattr(json, "dumps", dumps_after_another_load)
+    lake.append(spark.range(20, 21), "numbers")
+    assert sorted(r.id for r in lake.read("numbers").collect()) == [0, 10, 20]
+
+
 def test_the_catalog_shows_the_published_rows(spark, scratch):
     lake = new_lake(spark, scratch)
     lake.append(spark.createDataFrame([(1, 5), (2, 6)], "a long, p int"), "t", ["p"])
