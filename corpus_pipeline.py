@@ -35,13 +35,17 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose five-word shingles agree to at least 80 per cent."""
-    groups = texts.stored(near_duplicates.near_duplicates(docs), "groups")
-    rows = docs.select(F.struct("*").alias("row"), "doc_id")
-    kept = rows.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti")
-    if not groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
-        kept = kept.where("doc_id is not null").dropDuplicates(["doc_id"]).union(kept.where("doc_id is null"))
-    return kept.select("row.*")
+    """Keep one document of each group whose five-word shingles agree to at least 80 per cent.
+
+    Texts decide, not ids: unrelated documents that share an id all stay.
+    """
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), "text")
+    if not rows.where("id is not null").groupBy("id").count().where("count > 1").isEmpty():
+        numbered = rows.withColumn("id", F.when(F.col("id").isNotNull(), F.monotonically_increasing_id()))
+        rows = texts.stored(numbered, "numbered")
+    groups = texts.stored(near_duplicates.near_duplicates(rows, "id"), "groups")
+    copies = groups.where("not kept").select(F.col("doc_id").alias("id"))
+    return rows.join(copies, "id", "left_anti").select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -115,3 +115,11 @@ def test_unlabelled_documents_stay(spark):
     docs = spark.createDataFrame([(k, t, None) for k, t in enumerate(texts)], "doc_id long, text string, lang string")
     got = corpus_pipeline.identify_languages(spark, docs, "").collect()
     assert sorted((r.doc_id, r.text, r.lang) for r in got) == [(0, "some words", None), (1, "слова", None)]
+
+
+def test_documents_that_share_an_id_are_told_apart_by_their_texts(spark):
+    one, two, three = (" ".join(f"{name}{k}" for k in range(60)) for name in "abc")
+    rows = [(1, one), (1, two), (2, one + " end"), (2, three), (3, two), (3, two), (None, "no id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [r.text.removesuffix(" end") for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(got) == sorted([one, two, three, "no id"])
