@@ -7,8 +7,9 @@ The Viterbi algorithm then labels the words of a text so that the sum of scores,
 less a penalty for every switch of language, is largest.  What it labels alike
 in a row is a span of one language.
 
-The models are learnt from at most ``max_documents`` labelled texts, chosen by
-a hash of the text, in one aggregation over hashed runs whose result has a fixed size per language.
+Each model is learnt from about ``max_documents`` different texts of its language
+at most, chosen by a hash of the text, so that a rare language is learnt from all
+its texts.  Their runs are counted in one aggregation, whose result has a fixed size per language.
 
 Edge cases: a text that is null or has no letter is ``und`` with score 0; equal
 sums go to the language that comes first in alphabetical order.
@@ -124,9 +125,13 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     rows = labelled.select(F.col(text).cast("binary").alias("text"), F.col(lang).alias("lang")).where(
         "text is not null and lang is not null"
     )
-    total = rows.count()
-    share = min(1.0, max_documents / max(total, 1))
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)) if share < 1 else rows
+    shares = rows.groupBy("lang").agg((max_documents / F.approx_count_distinct("text")).alias("share"))
+    chosen = (
+        rows.join(F.broadcast(shares), "lang")
+        .where(F.pmod(F.xxhash64("text"), F.lit(1 << 32)) < F.col("share") * (1 << 32))
+        .select("text", "lang")
+        .distinct()
+    )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: dict[str, Counter] = defaultdict(Counter)

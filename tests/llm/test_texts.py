@@ -179,6 +179,15 @@ def test_languages_of_plain_and_mixed_texts(spark):
     assert all(0 <= r.l.score <= 1 for r in rows) and rows[5].l.lang == rows[6].l.lang == "und"
 
 
+def test_a_rare_language_is_learnt_from_all_its_texts(spark):
+    rare = [f"das wasser und die erde {'x' * k}" for k in range(20)]
+    common = [f"the water and the earth {k}" for k in range(3000)] + ["the same again"] * 3000
+    rows = frame(spark, [*rare, *common], ["de"] * len(rare) + ["en"] * len(common))
+    model, alone = (language_id.learn_languages(r, max_documents=50) for r in (rows, rows.where("lang = 'de'")))
+    assert model.languages == ["de", "en"]
+    assert (model.runs[:, 0] == alone.runs[:, 0]).all()
+
+
 def test_best_labels_equal_brute_force():
     import numpy as np
 
