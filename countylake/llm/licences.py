@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 
 #: Where a text is cut; a known sentence must not be cut there itself.
 SENTENCE_END = r"(?<=[.!?:])\s+|\n"
+#: A line end with all blanks around it, entered only where the blanks begin.
+LINE_END = r"(?<!\s)[^\S\n]*+\n\s*+"
 
 #: GNU licences: identifier, title, versions.
 GNU = (
@@ -304,7 +306,7 @@ def licences(text: str | Column = "text") -> Column:
         usual = F.regexp_replace(usual, wording, stands_for)
     none = F.array().cast("array<string>")
     # each step is the element of an array, so that it is computed once however often the next one names it
-    readings = F.flatten(F.transform(F.array(usual), lambda t: F.array(t, F.regexp_replace(t, r"\s*\n\s*", " "))))
+    readings = F.flatten(F.transform(F.array(usual), lambda t: F.array(t, F.regexp_replace(t, LINE_END, " "))))
     sequences = F.transform(readings, lambda t: _known(t, known))
     read = F.transform(sequences, lambda ids: F.struct(ids.alias("ids"), F.when(F.size(ids) > 0, _by_rules(ids)).otherwise(none).alias("names")))
     found = F.transform(F.array(read), lambda r: F.struct(

@@ -17,6 +17,7 @@ A literal ``▁`` in a text decodes to a blank, as in the library that made the
 from __future__ import annotations
 
 import re
+from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -69,13 +70,13 @@ class PieceCoder:
 
     def best_cut(self, part: str) -> list[int]:
         """The ids of the best-scoring cut; of equal ones, that whose last pieces are longest."""
-        unknown = [k for k, c in enumerate(part, 1) if c not in self.characters]
+        unknown = deque(k for k, c in enumerate(part, 1) if c not in self.characters)
         score = [0.0] + [-np.inf] * len(part)
         last = [(-1, 1)] * (len(part) + 1)
         for end, (piece, length, value) in self.automaton.iter(part):
             end += 1
             while unknown and unknown[0] < end:
-                self._spell(score, last, unknown.pop(0))
+                self._spell(score, last, unknown.popleft())
             total = score[end - length] + value
             if total > score[end]:
                 score[end], last[end] = total, (piece, length)

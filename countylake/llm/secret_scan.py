@@ -42,7 +42,8 @@ DIGEST_OR_UUID = re.compile(
     r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12})"
 )
 #: Numbers, and words joined by - _ / + = or by capitals, perhaps with a number at a word's end.
-IDENTIFIER = re.compile(r"[-_/+=]*(?:(?:[A-Z]?[a-z]{2,}|[A-Z]{2,}|[A-Za-z])?[0-9]*(?:[-_/+=]+|$)|[A-Z]?[a-z]{3,}(?=[A-Z]))+")
+#: Separators are taken whole, so that a long run of them is read once.
+IDENTIFIER = re.compile(r"[-_/+=]*+(?:(?:[A-Z]?[a-z]{2,}|[A-Z]{2,}|[A-Za-z])?[0-9]*(?:[-_/+=]++|$)|[A-Z]?[a-z]{3,}(?=[A-Z]))+")
 SEPARATORS = re.compile(r"[-_/+=]+")
 PADDING = re.compile(r"={1,2}(?![A-Za-z0-9=])")
 #: A digest or UUID that stands between separators.

@@ -6,6 +6,7 @@ All texts, credentials and toxic remarks in this file are made up for the tests.
 import itertools
 import os
 import random
+import time
 
 import pytest
 import sentencepiece
@@ -155,6 +156,21 @@ def test_words_and_digests_do_not_hide_a_random_string():
     assert secret_scan.find_secrets(f"{path}{uuid}/v1beta2/projects", encoding) == []
 
 
+def test_long_runs_take_time_in_proportion(spark):
+    """Runs of separators, blanks and unknown characters that no real text needs, made up to be slow to read."""
+    begin = time.monotonic()
+    encoding = secret_scan.load_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
+    for sign in ("=", "-", "_/", "-="):
+        assert secret_scan.find_secrets(sign * 100_000 + "1st", encoding) == []
+    coder = pieces.PieceCoder(tokenizer_file("piece_bpe_32k.model"))
+    unknown = "\U0001f9ff" * 100_000
+    assert coder.decode(coder.encode(unknown)) == unknown
+    blanks = "Licensed under the MIT License." + " " * 100_000 + "x" + " \n" * 50_000 + "end"
+    found = spark.createDataFrame([(blanks,)], "text string").select(licences.licences("text")["names"]).first()[0]
+    assert found == ["MIT"]
+    assert time.monotonic() - begin < 30
+
+
 def test_redaction_leaves_all_else(spark):
     texts = ["a token = abcdefghijklmn, b", None, "", "nothing here"]
     got = [r.text for r in secret_scan.redact(frame(spark, texts)).orderBy("doc_id").collect()]
