@@ -18,10 +18,13 @@ from countylake.llm import (
     near_duplicates,
     neighbours,
     pieces,
+    quality,
     secret_scan,
     texts,
     token_counts,
     toxicity,
+    vector_codes,
+    whitening,
 )
 from countylake.sources.tables import read_table
 
@@ -139,3 +142,34 @@ def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
         "n_tokens",
         (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"),
     )
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The form of every document, and whether its n-grams look like those of documents labelled as good."""
+    documents = read_table(spark, source_dir, "documents")
+    labels = read_table(spark, source_dir, "labels").where("quality is not null")
+    good = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1")
+    weights = quality.bucket_weights(documents, good)
+    return documents.select("doc_id", quality.form("text").alias("form"), quality.score("text", weights).alias("score")).select(
+        "doc_id",
+        *[f"form.{name}" for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")],
+        (~F.col("form.base_failed") & (F.col("score") >= quality.LEAST_SCORE)).alias("kept"),
+        "score",
+    )
+
+
+def embedding_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding projected on the leading components of all of them, each with variance 1."""
+    return whitening.whiten(read_table(spark, source_dir, "embeddings"))
+
+
+def embedding_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding as eight codebook indexes, with the error that the codes leave."""
+    rows = read_table(spark, source_dir, "embeddings").select("vec_id", "label", "embedding")
+    coded, books = vector_codes.encode(rows, ["vec_id", "label"])
+    coded = texts.stored(coded, "codes")
+    by_label = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    return (
+        coded.withColumnRenamed("label", "own").join(by_label, F.col("own").eqNullSafe(F.col("label")))
+        .select("vec_id", "code", "error", "label_error", F.lit(vector_codes.digest(books)).alias("codebooks_sha256"))
+    )
