@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 BUCKETS = 1 << 14
 #: N-grams added to each bucket, in the trusted documents' share, so that rare ones say little in a corpus of any size.
 PRIOR = 10.0
+#: Trusted documents that the target is learnt from, chosen by a hash of their id; the raw corpus is always counted whole.
+MOST_TRUSTED = 100_000
 #: Least mean log ratio of a text that is kept.
 LEAST_SCORE = -0.25
 LEAST_WORDS = 50
@@ -113,8 +115,10 @@ def buckets(text: str | Column = "text") -> Column:
 
 def bucket_weights(documents: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text") -> list[float]:
     """The log ratio of each bucket's shares in trusted and in all documents; zeros without trusted ones."""
-    named = trusted.select(F.col(doc_id).alias("id")).where("id is not null").distinct().withColumn("trusted", F.lit(1))
-    marked = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(named, "id", "left")
+    ids = trusted.select(F.col(doc_id).alias("id")).where("id is not null").distinct()
+    named = ids.orderBy(F.xxhash64("id"), "id").limit(MOST_TRUSTED).withColumn("trusted", F.lit(1))
+    # so few ids reach every task, and the texts stay where they are
+    marked = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(F.broadcast(named), "id", "left")
     counts = marked.select("trusted", F.explode(buckets("text")).alias("bucket")).groupBy("bucket").agg(
         F.count("trusted").alias("target"), F.count("*").alias("raw")
     )
