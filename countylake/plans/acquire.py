@@ -104,7 +104,6 @@ def _fetcher(timeout_s: float):
                 raise
 
         for pdf in batches:
-            out = []
             for row in pdf.to_dict("records"):
                 urls = list(row["candidate_urls"]) if row["candidate_urls"] is not None else []
                 result = dict(row)
@@ -124,20 +123,25 @@ def _fetcher(timeout_s: float):
                                   n_bytes=len(body), error=None)
                     break
                 result["fetched_at"] = pd.Timestamp.now(tz="UTC")
-                out.append(result)
-            yield pd.DataFrame(out, columns=[f.name for f in FETCH_SCHEMA.fields])
+                yield pd.DataFrame([result], columns=[f.name for f in FETCH_SCHEMA.fields])  # no task holds two bodies
 
     return fetch
 
 
 def fetch_manifest(manifest: DataFrame, tasks: int = 16, timeout_s: float = 30.0) -> DataFrame:
-    """Run the fetches of a manifest; checkpointed so each GET runs once."""
+    """Run the fetches of a manifest; checkpointed so each GET runs once.
+
+    Rows that ask for the same thing share one GET, and each of them gets its result.
+    """
     spark = manifest.sparkSession
     checkpoint_dir(spark)
-    fetched = manifest.select(*[f.name for f in MANIFEST_SCHEMA.fields]).repartition(tasks).mapInPandas(
-        _fetcher(timeout_s), FETCH_SCHEMA
-    )
-    return fetched.checkpoint(eager=True)
+    # maps have no equality, so a request is known by its text
+    request = F.sha2(F.to_json(F.struct("candidate_urls", F.array_sort(F.map_entries("params")).alias("params"))), 256)
+    asked = manifest.select(*[f.name for f in MANIFEST_SCHEMA.fields]).withColumn("_request", request)
+    first = asked.groupBy("_request").agg(F.any_value(F.struct(*MANIFEST_SCHEMA.fieldNames())).alias("row"))
+    once = first.select("row.*").repartition(tasks).mapInPandas(_fetcher(timeout_s), FETCH_SCHEMA).checkpoint(eager=True)
+    answers = [f.name for f in FETCH_SCHEMA.fields if f.name not in MANIFEST_SCHEMA.fieldNames()]
+    return asked.join(once.select(request.alias("_request"), *answers), "_request").select(*FETCH_SCHEMA.fieldNames())
 
 
 def single_url_manifest(messages: DataFrame, workflows: tuple[str, ...] | None = None) -> DataFrame:
@@ -175,7 +179,10 @@ def workbook_manifest(messages: DataFrame, landed: DataFrame) -> DataFrame:
 
 
 def land(lake: Lake, fetched: DataFrame, run_id: str) -> None:
-    """Append successful bodies to ``landing`` and every status to ``fetch_log``."""
+    """Append successful bodies to ``landing`` and every status to ``fetch_log``.
+
+    If several requests of a run name one destination, the body of the latest request stays.
+    """
     ok = fetched.where(F.col("status") == "ok").select(
         F.concat_ws("/", F.lit(run_id), F.col("gcs_bucket"), F.col("dest_file")).alias("file_name"),
         "workflow_id",
@@ -183,7 +190,10 @@ def land(lake: Lake, fetched: DataFrame, run_id: str) -> None:
         "content",
         F.col("message_id").alias("request_id"),
     )
-    lake.append_new(ok, "landing", key=["file_name"])
+    columns = ok.columns
+    latest = ok.groupBy("file_name").agg(F.max("request_id").alias("last"))
+    ok = ok.join(latest, "file_name").where(F.col("request_id").eqNullSafe(F.col("last"))).dropDuplicates(["file_name"]).select(*columns)
+    lake.append_new(ok.withColumn("run_id", F.lit(run_id)), "landing", key=["run_id"])
     lake.append(fetched.drop("content").withColumn("run_id", F.lit(run_id)), "fetch_log")
 
 

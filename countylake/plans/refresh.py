@@ -59,7 +59,13 @@ def weekly_refresh_run(spark: SparkSession, source_dir: str, tasks: int = 16) ->
         "POPULATION_BY_RACE": loads.run_file_load(
             lake, landed, loads.POPULATION_LOAD, loads.population_rows
         ),
-        "HOUSEHOLD_INCOME": loads.run_file_load(lake, landed, loads.INCOME_LOAD, loads.income_rows),
+        "HOUSEHOLD_INCOME": loads.run_file_load(
+            lake,
+            landed.where(F.col("workflow_id") == "HOUSEHOLD_INCOME"),
+            loads.INCOME_LOAD,
+            loads.income_rows,
+            unit=loads.snapshot_of(F.col("file_name")),
+        ),
         "COUNTY_ADJACENCY": loads.load_county_adjacency(spark, source_dir),
         "PRIMARY_CARE_ACCESS": loads.load_primary_care_access(spark, source_dir),
     }

@@ -1,40 +1,36 @@
 """The lake: Parquet tables under one root folder, registered in the catalog.
 
-Every load writes a folder of its own, ``<table>/load=<id>``, and is then
-published in one step: a new numbered file in ``<table>/_published`` lists all
-folders that make up the table from now on.  Readers use only what the newest
-list names.  So a job that stops before publishing leaves the table as it was,
-jobs that write the same table do not disturb each other, and a table may be read while it is replaced.
-
-* ``overwrite``      -- replace a table's contents (a rerun never duplicates), if asked
-                        after a check against a declared schema
+A table is made of *units* of loading: a file, a snapshot, a month, or the whole table.  Each write
+goes to a folder of its own, ``<table>/load=<time>-<id>/unit=<name>``, and counts once Spark has
+marked it with ``_SUCCESS``.  Of each unit, the newest complete write counts.  So a repeated load replaces itself, two
+overlapping loads of one file store it once, and a job that stops, or reads a table while it is replaced, does no harm.
+Replaced folders stay on storage until whoever runs the lake removes them.
+
+* ``overwrite``      -- replace a table's contents, if asked after a check against a declared schema
 * ``append``         -- add rows; the stored schema is checked first, since a
                         Parquet append accepts a conflicting type and only a later
                         read fails
-* ``append_new``     -- idempotent append: rows whose load key (a file name, a
-                        message id) is already stored are skipped, so replaying
-                        a load adds nothing
-* ``overwrite_partitions`` -- a rerun of a load replaces only the partitions it writes
+* ``append_new``     -- add the units (files, messages) that are not stored yet
+* ``overwrite_partitions`` -- replace the partitions that a frame holds
 
 Every table is also an external table in a catalog database of the lake, with
-the published folders as its partitions and optional table properties (labels such as ``derived-table``).
+optional table properties (labels such as ``derived-table``).
 """
 
 from __future__ import annotations
 
-import json
-import os
+import datetime as dt
 import re
 import threading
 import uuid
+from urllib.parse import unquote
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# one publication at a time within a process; between processes the numbered files decide
-_PUBLISHING = threading.RLock()
+# one registration at a time: a session's catalog is shared by its threads
+_REGISTERING = threading.RLock()
 
 
 class SchemaMismatch(ValueError):
@@ -80,93 +76,49 @@ class Lake:
     def qualified(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
 
-    def _files(self, path: str):
-        """The file system of a path, and the path as that file system knows it."""
+    def _names(self, path: str) -> list[str]:
+        """What lies in a folder, in order of name; nothing if there is no such folder."""
         jvm = self.spark.sparkContext._jvm
         where = jvm.org.apache.hadoop.fs.Path(path)
-        return where.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), where
-
-    def _listed(self, path: str) -> list:
-        fs, where = self._files(path)
-        return list(fs.listStatus(where)) if fs.exists(where) else []
-
-    # -- publication -----------------------------------------------------
-    def _published(self, table: str) -> tuple[int, dict]:
-        """Number and contents of the newest complete list of a table."""
-        numbers = sorted((int(s.getPath().getName()) for s in self._listed(f"{self.path(table)}/_published")), reverse=True)
-        for number in numbers:
-            fs, where = self._files(f"{self.path(table)}/_published/{number:09d}")
-            stream = fs.open(where)
-            try:
-                text = bytes(stream.readAllBytes()).decode()
-            finally:
-                stream.close()
-            if text.endswith("}\n"):  # else its job stopped before lists were written aside
-                return numbers[0], json.loads(text)
-        return (numbers[0] if numbers else 0), {"folders": []}
-
-    def _publish(self, table: str, change) -> None:
-        """Publish ``change(contents)``; start again if another job published meanwhile."""
-        with _PUBLISHING:
-            while True:
-                number, contents = self._published(table)
-                new = change(contents)
-                if self._numbered(table, number + 1, json.dumps(new) + "\n"):
-                    return
-
-    def _numbered(self, table: str, number: int, text: str) -> bool:
-        """Give a complete list its number; False if another list has it."""
-        fs, where = self._files(f"{self.path(table)}/_published/{number:09d}")
-        _, aside = self._files(f"{self.path(table)}/_publishing/{uuid.uuid4().hex}")
-        fs.mkdirs(where.getParent())
-        stream = fs.create(aside, False)
-        try:
-            stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
-        try:
-            folder, source = fs.resolvePath(where.getParent()).toUri(), fs.resolvePath(aside).toUri()
-            if folder.getScheme() == "file":  # a local rename would replace the other list
-                os.link(source.getPath(), f"{folder.getPath()}/{where.getName()}")
-                return True
-            if fs.rename(aside, where):
-                return True
-        except FileExistsError:
-            return False
-        except Py4JJavaError:
-            if not fs.exists(where):
-                raise
-            return False
-        finally:
-            fs.delete(aside, False)
-        if not fs.exists(where):
-            raise OSError(f"{table}: list {number} cannot be published")
-        return False
-
-    def _write(self, df: DataFrame, table: str, partition_by: list[str] | None) -> list[str]:
-        """Write a load of its own; returns its folders below the table's."""
-        load = f"load={uuid.uuid4().hex}"
-        df.write.partitionBy(*(partition_by or [])).parquet(f"{self.path(table)}/{load}")
-        folders = [load]
-        for _ in partition_by or []:
-            folders = [
-                f"{folder}/{s.getPath().getName()}"
-                for folder in folders
-                for s in self._listed(f"{self.path(table)}/{folder}")
-                if s.isDirectory() and "=" in s.getPath().getName()
-            ]
-        return folders
+        fs = where.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return sorted(s.getPath().getName() for s in fs.listStatus(where)) if fs.exists(where) else []
+
+    def folders(self, table: str) -> dict[str, str]:
+        """The folder of each unit's newest complete write, below the table's."""
+        found = {}
+        for load in self._names(self.path(table)):  # names begin with the time
+            if not load.startswith("load="):
+                continue
+            inside = self._names(f"{self.path(table)}/{load}")
+            for unit in inside:
+                if unit.startswith("unit=") and (
+                    "_SUCCESS" in inside or "_SUCCESS" in self._names(f"{self.path(table)}/{load}/{unit}")
+                ):
+                    found[unit] = f"{load}/{unit}"
+        return found
+
+    def _leaves(self, table: str) -> list[str]:
+        """The folders that hold the files of the table, further partitions included."""
+        open_, leaves = list(self.folders(table).values()), []
+        while open_:
+            folder = open_.pop()
+            parts = [name for name in self._names(f"{self.path(table)}/{folder}") if "=" in name]
+            open_ += [f"{folder}/{part}" for part in parts]
+            leaves += [] if parts else [folder]
+        return leaves
 
     # -- reads -----------------------------------------------------------
-    def folders(self, table: str) -> list[str]:
-        return self._published(table)[1]["folders"]
-
     def exists(self, table: str) -> bool:
         return bool(self.folders(table))
 
+    def units(self, table: str) -> DataFrame:
+        """The names of the stored units, from the folders alone."""
+        names = [(unquote(unit.split("=", 1)[1]),) for unit in self.folders(table)]
+        return self.spark.createDataFrame(names, "unit string")
+
     def read(self, table: str) -> DataFrame:
-        paths = [f"{self.path(table)}/{folder}" for folder in self.folders(table)]
-        return self.spark.read.option("basePath", self.path(table)).parquet(*paths).drop("load")
+        paths = [f"{self.path(table)}/{folder}" for folder in self.folders(table).values()]
+        return self.spark.read.option("basePath", self.path(table)).parquet(*paths).drop("load", "unit")
 
     def read_back(self, schema: StructType, table: str, partition_by: list[str] | None) -> DataFrame:
         """Read back a table just written, even when it holds no rows yet."""
@@ -178,13 +130,12 @@ class Lake:
 
     # -- catalog ---------------------------------------------------------
     def register(self, table: str, properties: dict[str, str] | None = None) -> None:
-        """Make the catalog's table show exactly the published folders.
+        """Make the catalog's table show exactly the current folders.
 
-        A table that holds no rows yet has no files to take its schema from; it
-        is registered by a later write that adds rows.
+        A table that was never written has no schema yet; a later write registers it.
         """
-        with _PUBLISHING:
-            folders = self.folders(table)
+        with _REGISTERING:
+            folders = self._leaves(table)
             if not folders:
                 return
             spark, name = self.spark, self.qualified(table)
@@ -192,15 +143,17 @@ class Lake:
             stored = self.read(table).schema
             columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stored.fields)
             spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/_catalog'")
+            if spark.catalog.tableExists(name) and set(spark.table(name).drop("load", "unit").dtypes) != set(self.read(table).dtypes):
+                spark.sql(f"DROP TABLE {name}")  # an external table: this drops no files
             spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {name} ({columns}, `load` string) USING parquet "
+                f"CREATE TABLE IF NOT EXISTS {name} ({columns}, `load` string, `unit` string) USING parquet "
                 f"PARTITIONED BY ({', '.join(f'`{k}`' for k in keys)}) LOCATION '{self.path(table)}'"
             )
             known = {row[0] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
 
             def specs(which: set[str]) -> list[str]:
                 pairs = ([part.split("=", 1) for part in folder.split("/")] for folder in sorted(which))
-                return [f"PARTITION ({', '.join(f'`{k}` = \'{v}\'' for k, v in pair)})" for pair in pairs]
+                return [f"PARTITION ({', '.join(f'`{k}` = {_quoted(unquote(v))}' for k, v in pair)})" for pair in pairs]
 
             gone, new = specs(known - set(folders)), specs(set(folders) - known)
             for start in range(0, len(gone), 500):
@@ -227,33 +180,36 @@ class Lake:
                     f"{table}: stored {stored.simpleString()} but got {df.schema.simpleString()}"
                 )
 
+    def _new_load(self, table: str) -> str:
+        now = dt.datetime.now(dt.timezone.utc)
+        return f"{self.path(table)}/load={now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex}"
+
+    def _write_whole(self, df: DataFrame, table: str, unit: str, partition_by: list[str] | None) -> None:
+        """Write all rows, or none, as one unit."""
+        df.write.partitionBy(*(partition_by or [])).parquet(f"{self._new_load(table)}/unit={unit}")
+
+    def _write_units(self, df: DataFrame, table: str, partition_by: list[str] | None) -> None:
+        """Write rows by the units that their column ``unit`` names."""
+        df.write.partitionBy("unit", *(partition_by or [])).parquet(self._new_load(table))
+
     def overwrite(
         self,
         df: DataFrame,
         table: str,
-        partition_by: list[str] | None = None,
         properties: dict[str, str] | None = None,
         declared: StructType | None = None,
     ) -> DataFrame:
         if declared is not None:
             df = conforming(df, table, declared)
-        folders = self._write(df, table, partition_by)
-        self._publish(table, lambda now: {"folders": folders})
+        self._write_whole(df, table, "all", None)
         self.register(table, properties)
-        return self.read_back(df.schema, table, partition_by)
+        return self.read(table)
 
-    def append(
-        self,
-        df: DataFrame,
-        table: str,
-        partition_by: list[str] | None = None,
-        properties: dict[str, str] | None = None,
-    ) -> DataFrame:
+    def append(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:
         self.check_schema(df, table)
-        folders = self._write(df, table, partition_by)
-        self._publish(table, lambda now: {"folders": now["folders"] + folders})
-        self.register(table, properties)
-        return self.read_back(df.schema, table, partition_by)
+        self._write_whole(df, table, uuid.uuid4().hex, partition_by)
+        self.register(table)
+        return self.read(table)
 
     def append_new(
         self,
@@ -262,33 +218,32 @@ class Lake:
         key: list[str],
         partition_by: list[str] | None = None,
     ) -> DataFrame:
-        """Append the rows whose load key is not stored yet.
-
-        A load key is a whole unit of loading (a file, a message) that one call
-        brings completely, and calls are published as a whole: either all of its rows are stored or none are.
-        """
+        """Append the rows of units not stored yet; ``key`` names a unit, which one call brings completely."""
+        self.check_schema(df, table)
+        named = df.withColumn("unit", _unit_name(key))
         if self.exists(table):
-            stored = self.read(table).select(*key).distinct()
-            df = df.join(stored, on=key, how="left_anti")
-        return self.append(df, table, partition_by=partition_by)
+            named = named.join(self.units(table), "unit", "left_anti")
+        self._write_units(named, table, partition_by)
+        self.register(table)
+        return self.read_back(df.schema, table, partition_by)
 
-    def overwrite_partitions(
-        self, df: DataFrame, table: str, partition_by: list[str]
-    ) -> DataFrame:
+    def overwrite_partitions(self, df: DataFrame, table: str, partition_by: list[str]) -> DataFrame:
         """Replace only the partitions present in ``df``."""
         self.check_schema(df, table)
-        folders = self._write(df, table, partition_by)
-        replaced = {folder.split("/", 1)[1] for folder in folders}
-
-        def replace(now: dict) -> dict:
-            kept = [folder for folder in now["folders"] if folder.split("/", 1)[1] not in replaced]
-            return {"folders": kept + folders}
-
-        self._publish(table, replace)
+        self._write_units(df.withColumn("unit", _unit_name(partition_by)), table, partition_by)
         self.register(table)
         return self.read_back(df.schema, table, partition_by)
 
 
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _unit_name(columns: list[str]):
+    """The values that name a unit, as one text."""
+    return F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns])
+
+
 def lake_for(spark: SparkSession, source_dir: str) -> Lake:
     from countylake.config import dataset_lake
 

@@ -8,6 +8,8 @@ quotes, so parsing stays in the JVM and runs per line in parallel.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,3 +62,62 @@ def explode_records(files: DataFrame, keep: list[str], body: str = "body") -> Da
 def normalize_name(name: Column) -> Column:
     """Spaces and hyphens become ``_``, then lower case; nothing else changes."""
     return F.lower(F.regexp_replace(name, r"[ \-]", "_"))
+
+
+#: Texts that a typed column accepts; all else in such a column rejects the file.
+TYPE_PATTERNS = {"bigint": r"^-?[0-9]+$", "double": r"^-?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][-+]?[0-9]+)?$", "date": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"}
+US_DATE = "MM/dd/yyyy"
+
+
+def typed_value(text: Column, type_name: str) -> Column:
+    """The value of a text under a declared type, null if it does not fit; ``us_date`` is a date written MM/DD/YYYY."""
+    if type_name == "string":
+        return text
+    if type_name == "us_date":
+        return F.when(text.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_timestamp(text, F.lit(US_DATE)).cast("date"))
+    return F.when(text.rlike(TYPE_PATTERNS[type_name]), text.try_cast(type_name))
+
+
+def declared_rows(files: DataFrame, columns: Sequence[tuple[str, str]], keep: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Typed rows of the files that fit a declared schema, and ``file_name, reject_reason`` of all others.
+
+    ``files`` hold one ``body`` each.  Columns are found by their normalised names, in any order, and others are
+    ignored.  An empty field or ``NA`` is null.  A file that is cut off, lacks a column, or has a
+    record with another number of fields or a value that does not fit its type is rejected whole.
+    """
+    lines = body_lines(F.col("body"))
+    header = F.transform(split_fields(F.get(lines, 0)), normalize_name)
+    parts = F.struct(
+        is_cut_off(F.col("body")).alias("cut"),
+        F.size(header).alias("width"),
+        F.transform(F.array(*[F.lit(name) for name, _ in columns]), lambda name: F.array_position(header, name).cast("int")).alias("places"),
+        F.transform(F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0))), split_fields).alias("records"),
+    )
+    # exploded, so that a file is cut up once however often the checks below name its parts
+    parsed = files.select(*keep, F.explode(F.array(parts)).alias("file")).select(*keep, "file.*")
+
+    def text(record: Column, at: int) -> Column:
+        value = F.get(record, F.get(F.col("places"), at) - 1)
+        return F.when((value != "") & (value != "NA"), value)
+
+    def misfit(record: Column) -> Column:
+        bad = F.lit(False)
+        for at, (_, type_name) in enumerate(columns):
+            if type_name != "string":
+                bad |= text(record, at).isNotNull() & typed_value(text(record, at), type_name).isNull()
+        return bad
+
+    checked = parsed.withColumn(
+        "reject_reason",
+        F.when(F.col("cut"), "cut_off")
+        .when(F.array_contains("places", 0), "missing_column")
+        .when(F.exists("records", lambda r: F.size(r) != F.col("width")), "wrong_number_of_fields")
+        .when(F.exists("records", misfit), "value_does_not_fit_type"),
+    )
+    rejected = checked.where("reject_reason is not null").select("file_name", "reject_reason")
+    rows = checked.where("reject_reason is null").select(*keep, "places", F.posexplode("records").alias("row_pos", "record"))
+    return rows.select(
+        *keep,
+        (F.col("row_pos") + 1).alias("row_no"),
+        *[typed_value(text(F.col("record"), at), type_name).alias(name) for at, (name, type_name) in enumerate(columns)],
+    ), rejected

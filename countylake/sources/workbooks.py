@@ -15,6 +15,7 @@ the primary-care load runs unchanged on freshly fetched workbooks.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,10 @@ ROW_SCHEMA = StructType(
 )
 
 
+#: Sheet rows that a task holds at once.
+ROWS_PER_BATCH = 2_000
+
+
 def column_index(ref: str) -> int:
     """0-based column of a cell reference such as ``DE12`` (A=0, Z=25, AA=26)."""
     n = 0
@@ -97,10 +102,10 @@ def decode_workbook(name: str, content: bytes, sheets: Sequence[str] | None = No
 def _decoder(sheets: Sequence[str] | None):
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
             for name, content in zip(pdf["workbook"], pdf["content"]):
-                out.extend(decode_workbook(name, bytes(content), sheets))
-            yield pd.DataFrame(out, columns=["workbook", "sheet", "row_no", "cells"])
+                rows = decode_workbook(name, bytes(content), sheets)
+                while part := list(islice(rows, ROWS_PER_BATCH)):
+                    yield pd.DataFrame(part, columns=["workbook", "sheet", "row_no", "cells"])
 
     return decode
 

@@ -159,7 +159,7 @@ def stream_state_daily_totals_from(
     stream = read_case_stream(spark, source, max_files)
     totals = state_report_totals(stream, lateness)
     writer = totals.writeStream.outputMode("append").foreachBatch(
-        lambda batch, _id: lake.append_new(batch, TOTALS_TABLE, key=["state", "date"])
+        lambda batch, _id: lake.append_new(batch, TOTALS_TABLE, key=["date"])
     )
     _run(writer, checkpoint)
     if not lake.exists(TOTALS_TABLE):

@@ -1,10 +1,10 @@
 """Storage and source rules on small hand-made cases."""
 
 import datetime as dt
-import json
 import os
 import tempfile
 from concurrent.futures import ThreadPoolExecutor
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -29,31 +29,44 @@ def test_jobs_that_replace_the_same_tables_run_side_by_side(spark, sf0001):
     assert counts[0] == counts[1] > 0 and counts[2] == 2
 
 
-def test_a_load_is_seen_only_once_it_is_published(spark, scratch):
+def test_a_load_counts_only_once_it_is_complete(spark, scratch):
     lake = new_lake(spark, scratch)
     lake.overwrite(spark.createDataFrame([(1,)], "a long"), "t")
-    lake._write(spark.createDataFrame([(2,)], "a long"), "t", None)  # a job that stops before it publishes
+    # a job that stops while it writes leaves files, but no mark of success
+    for stopped in (lake._new_load("t"), f"{lake._new_load('t')}/unit=all"):
+        os.makedirs(f"{stopped}/unit=all" if "unit=" not in stopped else stopped)
     assert [r.a for r in lake.read("t").collect()] == [1]
+    lake.overwrite(spark.createDataFrame([], "a long"), "t")
+    assert lake.read("t").count() == 0
 
 
-def test_a_load_published_while_another_is_being_written_keeps_both(spark, scratch, monkeypatch):
-    lake = Lake(spark, tempfile.mkdtemp(dir=scratch))
-    lake.append(spark.range(1), "numbers")
-    dumps, waiting = json.dumps, [spark.range(10, 11)]
+def test_overlapping_loads_store_a_file_once(spark, scratch):
+    """Each load looks for known files before any of the others has written."""
+    lake = new_lake(spark, scratch)
+    files = spark.createDataFrame([("s/1", 1), ("s/1", 1), ("it's 2%.csv", 2)], "file_name string, a long")
+    together = Barrier(3)
+
+    class Waiting(Lake):
+        def _write_units(self, *args):
+            together.wait(60)
+            super()._write_units(*args)
 
-    def dumps_after_another_load(value):
-        if waiting:
-            Lake(spark, lake.root).append(waiting.pop(), "numbers")
-        return dumps(value)
+    with ThreadPoolExecutor(3) as pool:
+        list(pool.map(lambda _: Waiting(spark, lake.root).append_new(files, "t", ["file_name"]), range(3)))
+    assert sorted(r.a for r in lake.read("t").collect()) == [1, 1, 2]
+    assert sorted(r.a for r in spark.table(lake.qualified("t")).select("a").collect()) == [1, 1, 2]
 
-    monkeypatch.setattr(json, "dumps", dumps_after_another_load)
-    lake.append(spark.range(20, 21), "numbers")
-    assert sorted(r.id for r in lake.read("numbers").collect()) == [0, 10, 20]
+
+def test_appends_that_overlap_are_all_kept(spark, scratch):
+    lake = new_lake(spark, scratch)
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda k: Lake(spark, lake.root).append(spark.range(k, k + 1), "numbers"), range(8)))
+    assert sorted(r.id for r in lake.read("numbers").collect()) == list(range(8))
 
 
 def test_the_catalog_shows_the_published_rows(spark, scratch):
     lake = new_lake(spark, scratch)
-    lake.append(spark.createDataFrame([(1, 5), (2, 6)], "a long, p int"), "t", ["p"])
+    lake.overwrite_partitions(spark.createDataFrame([(1, 5), (2, 6)], "a long, p int"), "t", ["p"])
     lake.overwrite_partitions(spark.createDataFrame([(3, 6), (4, 6), (5, 7)], "a long, p int"), "t", ["p"])
     assert sorted(r.a for r in lake.read("t").collect()) == [1, 3, 4, 5]
     assert sorted(r.a for r in spark.table(lake.qualified("t")).select("a").collect()) == [1, 3, 4, 5]
