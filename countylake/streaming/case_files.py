@@ -148,6 +148,13 @@ def state_report_totals(stream: DataFrame, lateness: str = "14 days") -> DataFra
     )
 
 
+def append_totals(lake: Lake, batch: DataFrame) -> None:
+    """Append the totals that are not stored yet; a micro-batch that is repeated adds nothing."""
+    if lake.exists(TOTALS_TABLE):
+        batch = batch.join(lake.read(TOTALS_TABLE).select("state", "date"), ["state", "date"], "left_anti").select(*batch.columns)
+    lake.append(batch, TOTALS_TABLE)
+
+
 def stream_state_daily_totals_from(
     spark: SparkSession,
     source: str,
@@ -158,9 +165,7 @@ def stream_state_daily_totals_from(
 ) -> DataFrame:
     stream = read_case_stream(spark, source, max_files)
     totals = state_report_totals(stream, lateness)
-    writer = totals.writeStream.outputMode("append").foreachBatch(
-        lambda batch, _id: lake.append_new(batch, TOTALS_TABLE, key=["date"])
-    )
+    writer = totals.writeStream.outputMode("append").foreachBatch(lambda batch, _id: append_totals(lake, batch))
     _run(writer, checkpoint)
     if not lake.exists(TOTALS_TABLE):
         # no date is final yet: an empty result with the same columns
