@@ -15,7 +15,8 @@ Files are written and read through the file system that their folder's URI
 names.  A task that is repeated writes files of new names, and only files that a finished task reported are read.
 
 Edge cases: a null payload is the empty one; a page without a URL is indexed
-under an empty host; pages that repeat an id are captures of their own.
+under an empty host; pages that repeat an id are captures of their own.  A page without an
+id revisits an equal page that has one; where no equal page has an id, all are responses.
 """
 
 from __future__ import annotations
@@ -42,6 +43,8 @@ LINES_PER_BLOCK = 1000
 #: Payloads below this size are stored again rather than referred to.
 LEAST_SHARED_BYTES = 100
 FILE_BYTES = 1_000_000_000
+#: Keys that one task looks up.  Keys are short, so their size does not show how much lies behind them.
+KEYS_PER_TASK = 5000
 COMPRESSION = 3
 
 _HOST = r"^[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#@]*@)?([^/?#:]*)(?::[0-9]*)?"
@@ -113,10 +116,12 @@ def write_archives(
     shared = (
         rows.where(F.col("size") >= LEAST_SHARED_BYTES)
         .groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("pages"))
-        .where("pages > 1").select("digest", "first")
+        .where("pages > 1").select(F.col("digest").alias("shared"), "first")
     )
-    refers = F.when(F.col("first") != F.col("page_id"), F.col("first"))
-    rows = rows.join(shared, "digest", "left").select(
+    refers = F.when(~F.col("first").eqNullSafe(F.col("page_id")), F.col("first"))
+    # small payloads share nothing: a key of their own keeps equal ones from meeting in one task
+    meets = F.when(F.col("size") >= LEAST_SHARED_BYTES, F.col("digest")).otherwise(F.xxhash64("page_id", "url").cast("string"))
+    rows = rows.join(shared, meets == F.col("shared"), "left").select(
         "page_id", "url", "key", "digest", "size", refers.alias("refers_to"),
         F.when(refers.isNull(), F.col("payload")).alias("payload"),
     )
@@ -222,7 +227,9 @@ class IndexReader:
             part += 1
 
 
-def read_captures(requests: DataFrame, index: CaptureIndex, key: str = "key") -> DataFrame:
+def read_captures(
+    requests: DataFrame, index: CaptureIndex, key: str = "key", keys_per_task: int = KEYS_PER_TASK
+) -> DataFrame:
     """Read the captures that begin with each distinct key; a row each, made from the record itself.
 
     Returns ``key``, ``page_id``, ``url``, ``record_type``, ``refers_to``,
@@ -260,4 +267,5 @@ def read_captures(requests: DataFrame, index: CaptureIndex, key: str = "key") ->
         "payload_bytes long, payload_digest string, payload binary"
     )
     wanted = requests.select(F.col(key).alias("key")).distinct()
-    return wanted.repartitionByRange("key").sortWithinPartitions("key").mapInArrow(read, ddl)
+    tasks = 1 + requests.count() // keys_per_task
+    return wanted.repartitionByRange(tasks, "key").sortWithinPartitions("key").mapInArrow(read, ddl)

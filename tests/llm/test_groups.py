@@ -94,6 +94,18 @@ def test_archives_give_back_every_page(spark):
     assert archives.url_key is not None and pages.select(archives.url_key("url").alias("k")).first().k == "com,example,www)/a?b=c"
 
 
+def test_archives_of_pages_without_ids(spark):
+    shared, other = "<p>" + "y" * 100, "<p>" + "z" * 100
+    rows = [(None, "http://a.com", shared), (8, "http://b.com", shared), (None, "http://c.com", other), (None, "http://d.com", other), (None, None, "y")]
+    expected = [("http://a.com", None, "revisit", 8), ("http://b.com", 8, "response", None)]
+    expected += [(url, None, "response", None) for url in ("http://c.com", "http://d.com", "urn:page:None")]
+    for pages, result in ((rows, expected), ([], [])):
+        folder = texts.new_folder(spark, "archives")
+        captures = archives.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), folder)
+        read = archives.read_captures(captures, archives.write_index(captures, folder), keys_per_task=2)
+        assert sorted(((r.url, r.page_id, r.record_type, r.refers_to) for r in read.collect()), key=lambda r: r[0]) == result
+
+
 def test_pipeline_keeps_clean_documents(spark, scratch):
     rng = random.Random(6)
     word = lambda: "".join(rng.choice(["the", "ing", "ou", "re", "an"]) for _ in range(3))
