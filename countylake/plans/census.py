@@ -1,8 +1,8 @@
 """Census-derived county tables: current names and populations, their changes,
 income trends and primary-care supply.
 
-All jobs work on the rows the load jobs accept (see ``plans.loads``), straight
-from the landed files, so they never depend on how often a load ran.
+All jobs work on the rows that the load jobs accept (see ``plans.accepted``) of the files in the
+landing table, so they never depend on how often a load ran.
 """
 
 from __future__ import annotations
@@ -13,11 +13,9 @@ from pyspark.sql import functions as F
 from countylake.config import checkpoint_dir
 from countylake.functions.fips import county_code
 from countylake.operators.latest import file_sequence, latest_by, snapshot_diff
+from countylake.plans.accepted import LoadedFiles, ParsedFiles
 from countylake.plans.loads import (
     RANKING_SHEET,
-    county_name_rows,
-    income_rows,
-    population_rows,
     primary_care_rows,
     release_states,
 )
@@ -34,21 +32,12 @@ POPULATION_MIX = (
 )
 
 
-def _accepted_files(rows: DataFrame, landed: DataFrame, rejected: DataFrame, workflow: str) -> DataFrame:
-    """Accepted files of a workflow, header-only ones included."""
-    return (
-        landed.where(F.col("workflow_id") == workflow)
-        .select("file_name", "fetched_at")
-        .join(rejected.select("file_name"), "file_name", "left_anti")
-    )
-
-
 # ---------------------------------------------------------------------------
 # population
 
 
-def current_population_frame(landed: DataFrame) -> DataFrame:
-    rows, _ = population_rows(landed)
+def current_population_frame(accepted: ParsedFiles) -> DataFrame:
+    rows = accepted.rows("POPULATION_BY_RACE")
     keyed = rows.withColumn("fips", county_code("state_fips_code", "county_fips_code")).where(
         F.col("fips").isNotNull()
     )
@@ -56,17 +45,17 @@ def current_population_frame(landed: DataFrame) -> DataFrame:
         keyed,
         ["fips"],
         ["fetched_at", "file_name", "pop_total"],
-        [*POPULATION_MIX, "file_name", "row_no"],
+        [*POPULATION_MIX, "file_name"],
     ).select("fips", *POPULATION_MIX, "file_name")
 
 
-def county_population(landed: DataFrame) -> DataFrame:
+def county_population(accepted: ParsedFiles) -> DataFrame:
     """``fips, population``: total population of each county from current rows."""
-    return current_population_frame(landed).select("fips", F.col("pop_total").alias("population"))
+    return current_population_frame(accepted).select("fips", F.col("pop_total").alias("population"))
 
 
-def state_population_mix_frame(landed: DataFrame) -> DataFrame:
-    current = current_population_frame(landed)
+def state_population_mix_frame(accepted: ParsedFiles) -> DataFrame:
+    current = current_population_frame(accepted)
     sums = current.groupBy(F.substring("fips", 1, 2).alias("state_fips_code")).agg(
         F.count("*").alias("counties"), *[F.sum(c).alias(c) for c in POPULATION_MIX]
     )
@@ -86,9 +75,8 @@ def state_population_mix_frame(landed: DataFrame) -> DataFrame:
     )
 
 
-def population_changes_frame(landed: DataFrame) -> DataFrame:
-    rows, rejected = population_rows(landed)
-    files = _accepted_files(rows, landed, rejected, "POPULATION_BY_RACE")
+def population_changes_frame(accepted: ParsedFiles) -> DataFrame:
+    rows, files = accepted.rows("POPULATION_BY_RACE"), accepted.files("POPULATION_BY_RACE")
     values = (
         rows.withColumn("fips", county_code("state_fips_code", "county_fips_code"))
         .where(F.col("fips").isNotNull())
@@ -116,8 +104,8 @@ def population_changes_frame(landed: DataFrame) -> DataFrame:
 # county names
 
 
-def latest_county_names_frame(landed: DataFrame) -> DataFrame:
-    rows, _ = county_name_rows(landed)
+def latest_county_names_frame(accepted: ParsedFiles) -> DataFrame:
+    rows = accepted.rows("COUNTY_NAMES")
     present = rows.where(F.col("state_fips_code").isNotNull() & F.col("county_fips_code").isNotNull())
     return latest_by(
         present,
@@ -133,9 +121,8 @@ def latest_county_names_frame(landed: DataFrame) -> DataFrame:
     )
 
 
-def county_name_changes_frame(landed: DataFrame) -> DataFrame:
-    rows, rejected = county_name_rows(landed)
-    files = _accepted_files(rows, landed, rejected, "COUNTY_NAMES")
+def county_name_changes_frame(accepted: ParsedFiles) -> DataFrame:
+    rows, files = accepted.rows("COUNTY_NAMES"), accepted.files("COUNTY_NAMES")
     values = (
         rows.where(F.col("state_fips_code").isNotNull() & F.col("county_fips_code").isNotNull())
         .groupBy("file_name", "state_fips_code", "county_fips_code")
@@ -177,8 +164,8 @@ def _fold(name):
     return F.lower(F.regexp_replace(name, r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""))
 
 
-def county_name_mismatch_frame(shapes: DataFrame, landed: DataFrame) -> DataFrame:
-    census = latest_county_names_frame(landed).select(
+def county_name_mismatch_frame(shapes: DataFrame, accepted: ParsedFiles) -> DataFrame:
+    census = latest_county_names_frame(accepted).select(
         county_code("state_fips_code", "county_fips_code").alias("county_fips_code"),
         F.substring_index("county_name", ", ", 1).alias("census_name"),
         F.lit(True).alias("_in_census"),
@@ -199,20 +186,20 @@ def county_name_mismatch_frame(shapes: DataFrame, landed: DataFrame) -> DataFram
 # income
 
 
-def income_by_year(landed: DataFrame) -> DataFrame:
+def income_by_year(accepted: ParsedFiles) -> DataFrame:
     """One income row per GEOID and YEAR: the latest fetched copy."""
-    rows, _ = income_rows(landed)
+    rows = accepted.rows("HOUSEHOLD_INCOME")
     present = rows.where(F.col("GEOID").isNotNull() & F.col("YEAR").isNotNull())
     return latest_by(
         present,
         ["GEOID", "YEAR"],
         ["fetched_at", "file_name", "SAEMHI_PT"],
-        ["SAEMHI_PT", "SAEPOVRTALL_PT", "file_name", "row_no"],
+        ["SAEMHI_PT", "SAEPOVRTALL_PT", "file_name"],
     )
 
 
-def income_year_over_year_frame(landed: DataFrame) -> DataFrame:
-    yearly = income_by_year(landed)
+def income_year_over_year_frame(accepted: ParsedFiles) -> DataFrame:
+    yearly = income_by_year(accepted)
     w = Window.partitionBy("GEOID").orderBy("YEAR")
     return (
         yearly.select(
@@ -225,8 +212,8 @@ def income_year_over_year_frame(landed: DataFrame) -> DataFrame:
     )
 
 
-def approx_income_quantiles_frame(landed: DataFrame, accuracy: int = 10000) -> DataFrame:
-    values = income_by_year(landed).where(F.col("SAEMHI_PT").isNotNull())
+def approx_income_quantiles_frame(accepted: ParsedFiles, accuracy: int = 10000) -> DataFrame:
+    values = income_by_year(accepted).where(F.col("SAEMHI_PT").isNotNull())
     q = F.percentile_approx("SAEMHI_PT", [0.25, 0.5, 0.75], accuracy)
     return (
         values.groupBy("YEAR")
@@ -241,15 +228,15 @@ def approx_income_quantiles_frame(landed: DataFrame, accuracy: int = 10000) -> D
     )
 
 
-def latest_income(landed: DataFrame) -> DataFrame:
+def latest_income(accepted: ParsedFiles) -> DataFrame:
     """Per GEOID, the row of its greatest YEAR (ties: latest fetch, greatest file)."""
-    rows, _ = income_rows(landed)
+    rows = accepted.rows("HOUSEHOLD_INCOME")
     present = rows.where(F.col("GEOID").isNotNull())
     return latest_by(
         present,
         ["GEOID"],
         ["YEAR", "fetched_at", "file_name"],
-        ["YEAR", "SAEMHI_PT", "SAEPOVRTALL_PT", "row_no"],
+        ["YEAR", "SAEMHI_PT", "SAEPOVRTALL_PT"],
     )
 
 
@@ -323,20 +310,16 @@ def ranked_measures_frame(sheet_rows: DataFrame) -> DataFrame:
 # jobs
 
 
-def _landed(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Tables(spark, source_dir).landed_files
-
-
 def current_population(spark: SparkSession, source_dir: str) -> DataFrame:
-    return current_population_frame(_landed(spark, source_dir))
+    return current_population_frame(LoadedFiles(spark, source_dir))
 
 
 def state_population_mix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return state_population_mix_frame(_landed(spark, source_dir))
+    return state_population_mix_frame(LoadedFiles(spark, source_dir))
 
 
 def population_changes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return population_changes_frame(_landed(spark, source_dir))
+    return population_changes_frame(LoadedFiles(spark, source_dir))
 
 
 def upsert_current(
@@ -358,7 +341,7 @@ def upsert_current(
 
 def latest_county_names(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current county names, merged into the ``county_names_current`` table."""
-    latest = latest_county_names_frame(_landed(spark, source_dir))
+    latest = latest_county_names_frame(LoadedFiles(spark, source_dir))
     return upsert_current(
         lake_for(spark, source_dir),
         "county_names_current",
@@ -369,20 +352,20 @@ def latest_county_names(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def county_name_changes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return county_name_changes_frame(_landed(spark, source_dir))
+    return county_name_changes_frame(LoadedFiles(spark, source_dir))
 
 
 def county_name_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
-    return county_name_mismatch_frame(t.county_shapes, t.landed_files)
+    return county_name_mismatch_frame(t.county_shapes, LoadedFiles(spark, source_dir))
 
 
 def income_year_over_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    return income_year_over_year_frame(_landed(spark, source_dir))
+    return income_year_over_year_frame(LoadedFiles(spark, source_dir))
 
 
 def approx_income_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return approx_income_quantiles_frame(_landed(spark, source_dir))
+    return approx_income_quantiles_frame(LoadedFiles(spark, source_dir))
 
 
 def primary_care_latest(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from countylake.functions.fips import pad_fips
 from countylake.operators.latest import latest_by
+from countylake.plans.accepted import LoadedFiles, ParsedFiles
 from countylake.plans.adjacency import clean_edges
 from countylake.plans.cases import daily_new_cases_frame
 from countylake.plans.census import county_population
@@ -37,7 +38,7 @@ def county_urban_rural(deaths: DataFrame) -> DataFrame:
 
 
 def case_growth_by_urban_rural_frame(
-    reports: DataFrame, deaths: DataFrame, landed: DataFrame
+    reports: DataFrame, deaths: DataFrame, accepted: ParsedFiles
 ) -> DataFrame:
     daily = daily_new_cases_frame(reports).where(
         F.col("fips").isNotNull() & F.col("new_cases").isNotNull()
@@ -47,7 +48,7 @@ def case_growth_by_urban_rural_frame(
         F.date_sub("date", (F.dayofweek("date") - 1).cast("int")).alias("week_start"),
     ).agg(F.sum("new_cases").alias("new_cases"))
     counties = county_urban_rural(deaths).join(
-        county_population(landed).where(F.col("population") > 0), "fips"
+        county_population(accepted).where(F.col("population") > 0), "fips"
     )
     joined = weekly.join(counties, "fips")
     return joined.groupBy("urban_rural_code", "week_start").agg(
@@ -65,7 +66,7 @@ def case_growth_by_urban_rural_frame(
 
 
 def facility_access_by_state_frame(
-    rows: DataFrame, facilities: DataFrame, shapes: DataFrame, landed: DataFrame
+    rows: DataFrame, facilities: DataFrame, shapes: DataFrame, accepted: ParsedFiles
 ) -> DataFrame:
     has = facility_counts(facilities).select("county_fips_code", F.lit(True).alias("_own"))
     near = (
@@ -75,7 +76,7 @@ def facility_access_by_state_frame(
         .distinct()
         .withColumn("_near", F.lit(True))
     )
-    population = county_population(landed).withColumnRenamed("fips", "county_fips_code")
+    population = county_population(accepted).withColumnRenamed("fips", "county_fips_code")
     counties = (
         shapes.select("county_fips_code", "state_fips_code")
         .join(population, "county_fips_code", "left")
@@ -108,11 +109,11 @@ def facility_access_by_state_frame(
 
 def case_growth_by_urban_rural(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
-    return case_growth_by_urban_rural_frame(t.case_reports, t.death_counts, t.landed_files)
+    return case_growth_by_urban_rural_frame(t.case_reports, t.death_counts, LoadedFiles(spark, source_dir))
 
 
 def facility_access_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
     return facility_access_by_state_frame(
-        t.adjacency_rows, t.care_facilities, t.county_shapes, t.landed_files
+        t.adjacency_rows, t.care_facilities, t.county_shapes, LoadedFiles(spark, source_dir)
     )

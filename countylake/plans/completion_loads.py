@@ -11,6 +11,7 @@ landing is appended once for every message that asks for it.  ``load_log`` keeps
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,28 +23,25 @@ from countylake.plans import messages as msg
 from countylake.sinks.lake import Lake, lake_for
 from countylake.sources.tables import Tables
 
-FILE_LOADS = {
-    "STATE_NAMES": (loads.STATE_NAMES_LOAD, loads.state_name_rows),
-    "COUNTY_NAMES": (loads.COUNTY_NAMES_LOAD, loads.county_name_rows),
-    "POPULATION_BY_RACE": (loads.POPULATION_LOAD, loads.population_rows),
-    "HOUSEHOLD_INCOME": (loads.INCOME_LOAD, loads.income_rows),
-    "CDC_COVID_DEATHS": (loads.COVID_DEATHS_LOAD, loads.covid_death_rows),
-}
 NO_LOAD = [workflow for workflow, table in msg.TARGET_TABLES.items() if table is None]
 
 
-def landing_rows(t: Tables) -> dict[str, tuple[DataFrame, DataFrame]]:
+def landing_rows(t: Tables, workflows: Collection[str] = msg.TARGET_TABLES) -> dict[str, tuple[DataFrame, DataFrame]]:
     """Per workflow, the rows to load with their ``snapshot``, and the refused snapshots."""
     found = {}
-    for workflow, ((_, columns), parse) in FILE_LOADS.items():
+    for workflow, ((_, columns), parse) in loads.FILE_LOADS.items():
+        if workflow not in workflows:
+            continue
         rows, rejected = parse(t.landed_files)
         snapshot = loads.snapshot_of(F.col("file_name")).alias("snapshot")
         found[workflow] = rows.select(snapshot, *columns), rejected.select(snapshot)
-    lists = loads.adjacency_lists(t.adjacency_rows).select(F.lit("county_adjacency").alias("snapshot"), "*")
-    found["COUNTY_ADJACENCY"] = lists, lists.select("snapshot").where("false")
-    rows, rejected = loads.primary_care_rows(t.care_sheet_rows)
-    release = F.col("release").alias("snapshot")
-    found["PRIMARY_CARE_ACCESS"] = rows.select(release, *loads.PRIMARY_CARE_COLUMNS), rejected.select(release)
+    if "COUNTY_ADJACENCY" in workflows:
+        lists = loads.adjacency_lists(t.adjacency_rows).select(F.lit("county_adjacency").alias("snapshot"), "*")
+        found["COUNTY_ADJACENCY"] = lists, lists.select("snapshot").where("false")
+    if "PRIMARY_CARE_ACCESS" in workflows:
+        rows, rejected = loads.primary_care_rows(t.care_sheet_rows)
+        release = F.col("release").alias("snapshot")
+        found["PRIMARY_CARE_ACCESS"] = rows.select(release, *loads.PRIMARY_CARE_COLUMNS), rejected.select(release)
     return found
 
 
@@ -55,7 +53,7 @@ def landings_frame(landed: DataFrame, found: dict[str, tuple[DataFrame, DataFram
     times = landed.groupBy("workflow_id", loads.snapshot_of(F.col("file_name")).alias("snapshot")).agg(
         F.max("fetched_at").alias("completed_at")
     )
-    parts = []
+    parts = [times.select("snapshot", F.lit(0).cast("bigint").alias("n"), F.lit(False).alias("bad"), "workflow_id").where("false")]
     for workflow, (rows, rejected) in found.items():
         parts.append(rows.groupBy("snapshot").agg(F.count("*").alias("n"), F.lit(False).alias("bad")).withColumn("workflow_id", F.lit(workflow)))
         parts.append(rejected.select("snapshot", F.lit(0).cast("bigint").alias("n"), F.lit(True).alias("bad"), F.lit(workflow).alias("workflow_id")))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from countylake.functions.fips import pad_fips
 from countylake.operators.latest import latest_by
+from countylake.plans.accepted import LoadedFiles, ParsedFiles
 from countylake.plans.cases import CURRENT_SERIES_SQL, current_series
 from countylake.plans.census import county_population, latest_income
 from countylake.sources.tables import Tables
@@ -82,9 +83,9 @@ def _per_100k(count: Column, population: Column) -> Column:
     return count * F.lit(100000.0) / population
 
 
-def deaths_per_100k_frame(deaths: DataFrame, landed: DataFrame) -> DataFrame:
+def deaths_per_100k_frame(deaths: DataFrame, accepted: ParsedFiles) -> DataFrame:
     weekly = unique_weekly_deaths(deaths).withColumn("fips", pad_fips("fips_code"))
-    population = county_population(landed).where(F.col("population") > 0)
+    population = county_population(accepted).where(F.col("population") > 0)
     return weekly.join(population, "fips").select(
         "fips",
         "start_week",
@@ -96,14 +97,14 @@ def deaths_per_100k_frame(deaths: DataFrame, landed: DataFrame) -> DataFrame:
     )
 
 
-def poverty_vs_covid_deaths_frame(deaths: DataFrame, landed: DataFrame) -> DataFrame:
+def poverty_vs_covid_deaths_frame(deaths: DataFrame, accepted: ParsedFiles) -> DataFrame:
     weekly = unique_weekly_deaths(deaths).withColumn("fips", pad_fips("fips_code"))
     per_county = weekly.where(F.col("fips").isNotNull()).groupBy("fips").agg(
         F.coalesce(F.sum("covid_19_deaths"), F.lit(0)).alias("covid_deaths"),
         F.count(F.when(F.col("covid_19_deaths").isNull(), 1)).alias("suppressed_weeks"),
     )
-    population = county_population(landed).where(F.col("population") > 0)
-    income = latest_income(landed).select(
+    population = county_population(accepted).where(F.col("population") > 0)
+    income = latest_income(accepted).select(
         F.col("GEOID").alias("fips"),
         F.col("YEAR").alias("income_year"),
         F.col("SAEPOVRTALL_PT").alias("poverty_rate"),
@@ -159,13 +160,13 @@ def reconcile_weekly_deaths_frame(deaths: DataFrame, reports: DataFrame) -> Data
     )
 
 
-def death_rate_regression_frame(deaths: DataFrame, landed: DataFrame) -> DataFrame:
+def death_rate_regression_frame(deaths: DataFrame, accepted: ParsedFiles) -> DataFrame:
     """Least squares of deaths per 100k on poverty rate and income (thousands).
 
     The fit is closed form on centred sums, all computed by one aggregate, so
     the data never leaves the executors; the driver only sees the plan.
     """
-    data = poverty_vs_covid_deaths_frame(deaths, landed).where(
+    data = poverty_vs_covid_deaths_frame(deaths, accepted).where(
         F.col("covid_per_100k").isNotNull()
         & F.col("poverty_rate").isNotNull()
         & F.col("median_income").isNotNull()
@@ -217,12 +218,12 @@ def state_weekly_deaths(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def deaths_per_100k(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
-    return deaths_per_100k_frame(t.death_counts, t.landed_files)
+    return deaths_per_100k_frame(t.death_counts, LoadedFiles(spark, source_dir))
 
 
 def poverty_vs_covid_deaths(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
-    return poverty_vs_covid_deaths_frame(t.death_counts, t.landed_files)
+    return poverty_vs_covid_deaths_frame(t.death_counts, LoadedFiles(spark, source_dir))
 
 
 def reconcile_weekly_deaths(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -232,7 +233,7 @@ def reconcile_weekly_deaths(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def death_rate_regression(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
-    return death_rate_regression_frame(t.death_counts, t.landed_files)
+    return death_rate_regression_frame(t.death_counts, LoadedFiles(spark, source_dir))
 
 
 # ---------------------------------------------------------------------------

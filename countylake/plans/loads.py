@@ -315,18 +315,20 @@ def covid_death_rows(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def unseen_files(lake: Lake, landed: DataFrame, table: str, unit: Column | None = None) -> DataFrame:
-    """Landed files neither stored in ``table`` nor listed as rejected.
+    """Landed files neither stored in ``table`` nor listed as rejected or as without rows.
 
     Files that are judged together share a ``unit``: one unseen file then brings all files of its unit.
 
     The filter works on file names before any body is parsed, so a load run
     parses only newly landed files, however long the landing history grows.
     """
+    # files are the units of the history table: their names are known without reading it
     unseen = landed
-    for name in (table, f"{table}_rejected"):
+    if lake.exists(table):
+        unseen = unseen.join(lake.units(table).withColumnRenamed("unit", "file_name"), "file_name", "left_anti")
+    for name in (f"{table}_rejected", f"{table}_empty"):
         if lake.exists(name):
-            seen = lake.read(name).select("file_name").distinct()
-            unseen = unseen.join(seen, "file_name", "left_anti")
+            unseen = unseen.join(lake.read(name).select("file_name"), "file_name", "left_anti")
     if unit is None:
         return unseen
     open_units = unseen.select(unit.alias("_unit")).distinct()
@@ -367,6 +369,16 @@ INCOME_LOAD = (
 COVID_DEATHS_LOAD = ("covid_deaths", [name for name, _ in COVID_DEATH_COLUMNS] + ["file_name"])
 
 
+#: What each workflow's files are loaded into, and what parses them into rows and rejected files.
+FILE_LOADS = {
+    "STATE_NAMES": (STATE_NAMES_LOAD, state_name_rows),
+    "COUNTY_NAMES": (COUNTY_NAMES_LOAD, county_name_rows),
+    "POPULATION_BY_RACE": (POPULATION_LOAD, population_rows),
+    "HOUSEHOLD_INCOME": (INCOME_LOAD, income_rows),
+    "CDC_COVID_DEATHS": (COVID_DEATHS_LOAD, covid_death_rows),
+}
+
+
 def run_file_load(
     lake: Lake,
     landed: DataFrame,
@@ -380,51 +392,56 @@ def run_file_load(
     Accepted rows are appended first.  Only the files still unseen afterwards
     (rejected ones, and accepted files without data rows) are parsed again to
     list the rejected ones with their reason, so each new file body is parsed
-    about once.
+    about once.  The rest is listed as empty, and a run without new files parses nothing.
     """
     table, columns = load
-    rows, _ = parse(unseen_files(lake, landed, table, unit))
+    new = unseen_files(lake, landed, table, unit)
+    rows, _ = parse(new)
     stamped = rows.select(*columns, load_instant(clock).alias("ingestion_time"))
-    lake.append_new(stamped, table, key=["file_name"])
-    _, rejected = parse(unseen_files(lake, landed, table, unit))
-    listed = rejected.withColumn("reported_at", F.current_timestamp())
-    lake.append_new(listed, f"{table}_rejected", key=["file_name"])
+    if not new.isEmpty():
+        lake.append_new(stamped, table, key=["file_name"])
+        left = unseen_files(lake, landed, table, unit)
+        if not left.isEmpty():
+            _, rejected = parse(left)
+            lake.append_new(rejected.withColumn("reported_at", F.current_timestamp()), f"{table}_rejected", key=["file_name"])
+            lake.append_new(unseen_files(lake, landed, table).select("file_name").distinct(), f"{table}_empty", key=["file_name"])
     return lake.read_back(stamped.schema, table, None).select(*columns, "ingestion_time")
 
 
+def load_files(lake: Lake, landed: DataFrame, workflow: str, clock: Clock | None = None) -> DataFrame:
+    """Load the new files of one workflow; returns its history.  Income files are judged by snapshot."""
+    load, parse = FILE_LOADS[workflow]
+    unit = snapshot_of(F.col("file_name")) if workflow == "HOUSEHOLD_INCOME" else None
+    return run_file_load(lake, landed.where(F.col("workflow_id") == workflow), load, parse, clock, unit)
+
+
 def load_state_names(spark: SparkSession, source_dir: str, clock: Clock | None = None) -> DataFrame:
     """Append every accepted state-names file to the ``state_names`` history."""
-    landed = Tables(spark, source_dir).landed_files
-    return run_file_load(lake_for(spark, source_dir), landed, STATE_NAMES_LOAD, state_name_rows, clock)
+    return load_files(lake_for(spark, source_dir), Tables(spark, source_dir).landed_files, "STATE_NAMES", clock)
 
 
 def load_county_names(spark: SparkSession, source_dir: str, clock: Clock | None = None) -> DataFrame:
     """Append every accepted county-names file to the ``county_names`` history."""
-    landed = Tables(spark, source_dir).landed_files
-    return run_file_load(lake_for(spark, source_dir), landed, COUNTY_NAMES_LOAD, county_name_rows, clock)
+    return load_files(lake_for(spark, source_dir), Tables(spark, source_dir).landed_files, "COUNTY_NAMES", clock)
 
 
 def load_population_by_race(
     spark: SparkSession, source_dir: str, clock: Clock | None = None
 ) -> DataFrame:
     """Cast, total and rename census population counts; append per accepted file."""
-    landed = Tables(spark, source_dir).landed_files
-    return run_file_load(lake_for(spark, source_dir), landed, POPULATION_LOAD, population_rows, clock)
+    return load_files(lake_for(spark, source_dir), Tables(spark, source_dir).landed_files, "POPULATION_BY_RACE", clock)
 
 
 def load_household_income(
     spark: SparkSession, source_dir: str, clock: Clock | None = None
 ) -> DataFrame:
     """Append each accepted snapshot of yearly income files as one load."""
-    landed = Tables(spark, source_dir).landed_files.where(F.col("workflow_id") == "HOUSEHOLD_INCOME")
-    snapshot = F.substring_index("file_name", "/", 1)
-    return run_file_load(lake_for(spark, source_dir), landed, INCOME_LOAD, income_rows, clock, snapshot)
+    return load_files(lake_for(spark, source_dir), Tables(spark, source_dir).landed_files, "HOUSEHOLD_INCOME", clock)
 
 
 def load_covid_deaths(spark: SparkSession, source_dir: str, clock: Clock | None = None) -> DataFrame:
     """Append each complete county COVID deaths CSV with normalised column names."""
-    landed = Tables(spark, source_dir).landed_files
-    return run_file_load(lake_for(spark, source_dir), landed, COVID_DEATHS_LOAD, covid_death_rows, clock)
+    return load_files(lake_for(spark, source_dir), Tables(spark, source_dir).landed_files, "CDC_COVID_DEATHS", clock)
 
 
 # ---------------------------------------------------------------------------

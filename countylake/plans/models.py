@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from countylake.config import checkpoint_dir
 from countylake.functions.fips import pad_fips
+from countylake.plans.accepted import LoadedFiles, ParsedFiles
 from countylake.plans.cases import daily_new_cases_frame
 from countylake.plans.census import current_population_frame, latest_income
 from countylake.plans.deaths import current_weekly_deaths_frame
@@ -55,7 +56,7 @@ def _weekly_case_rates(reports: DataFrame, population: DataFrame) -> DataFrame:
     )
 
 
-def forecast_features(deaths: DataFrame, reports: DataFrame, landed: DataFrame) -> DataFrame:
+def forecast_features(deaths: DataFrame, reports: DataFrame, accepted: ParsedFiles) -> DataFrame:
     """One row per county and target week: what was known before that week.
 
     Rows for reported weeks carry the reported deaths as ``label`` (training);
@@ -87,12 +88,12 @@ def forecast_features(deaths: DataFrame, reports: DataFrame, landed: DataFrame)
         F.col("label").alias("prior_deaths"),
     )
     targets = reported.drop("_recent").unionByName(upcoming)
-    population = current_population_frame(landed).where(F.col("pop_total") > 0).select(
+    population = current_population_frame(accepted).where(F.col("pop_total") > 0).select(
         "fips",
         F.col("pop_total").alias("population"),
         (F.col("pop_whi_only_nonhis") / F.col("pop_total")).alias("share_whi"),
     )
-    income = latest_income(landed).select(
+    income = latest_income(accepted).select(
         F.col("GEOID").alias("fips"), F.col("SAEPOVRTALL_PT").alias("poverty_rate")
     )
     rates = _weekly_case_rates(reports, population)
@@ -127,10 +128,10 @@ def fit_forecast(train: DataFrame):
     return pipeline.fit(train)
 
 
-def forecast_weekly_deaths_frame(deaths: DataFrame, reports: DataFrame, landed: DataFrame) -> DataFrame:
+def forecast_weekly_deaths_frame(deaths: DataFrame, reports: DataFrame, accepted: ParsedFiles) -> DataFrame:
     checkpoint_dir(deaths.sparkSession)
     # the features feed both the fit and the forecast: computed once
-    features = forecast_features(deaths, reports, landed).checkpoint(eager=True)
+    features = forecast_features(deaths, reports, accepted).checkpoint(eager=True)
     model = fit_forecast(features.where(F.col("label").isNotNull()))
     summary = model.stages[-1].summary
     upcoming = features.where(F.col("label").isNull())
@@ -155,9 +156,9 @@ CLUSTER_FEATURES = (
 )
 
 
-def county_profiles(landed: DataFrame) -> DataFrame:
-    pop = current_population_frame(landed).where(F.col("pop_total") > 0)
-    income = latest_income(landed).select(
+def county_profiles(accepted: ParsedFiles) -> DataFrame:
+    pop = current_population_frame(accepted).where(F.col("pop_total") > 0)
+    income = latest_income(accepted).select(
         F.col("GEOID").alias("fips"),
         F.col("SAEMHI_PT").cast("double").alias("median_income"),
         F.col("SAEPOVRTALL_PT").alias("poverty_rate"),
@@ -173,8 +174,8 @@ def county_profiles(landed: DataFrame) -> DataFrame:
     return shares.join(income, "fips").dropna(subset=list(CLUSTER_FEATURES))
 
 
-def county_profile_clusters_frame(landed: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
-    profiles = county_profiles(landed)
+def county_profile_clusters_frame(accepted: ParsedFiles, k: int = 6, seed: int = 7) -> DataFrame:
+    profiles = county_profiles(accepted)
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(CLUSTER_FEATURES), outputCol="raw"),
@@ -190,8 +191,8 @@ def county_profile_clusters_frame(landed: DataFrame, k: int = 6, seed: int = 7)
 
 def forecast_weekly_deaths(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
-    return forecast_weekly_deaths_frame(t.death_counts, t.case_reports, t.landed_files)
+    return forecast_weekly_deaths_frame(t.death_counts, t.case_reports, LoadedFiles(spark, source_dir))
 
 
 def county_profile_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
-    return county_profile_clusters_frame(Tables(spark, source_dir).landed_files)
+    return county_profile_clusters_frame(LoadedFiles(spark, source_dir))

@@ -18,6 +18,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from countylake.functions.fips import pad_fips
 from countylake.operators.latest import latest_by
+from countylake.plans.accepted import LoadedFiles, ParsedFiles
 from countylake.plans.adjacency import clean_edges
 from countylake.plans.cases import SERIES, current_series, weekly_new_cases
 from countylake.plans.census import (
@@ -28,7 +29,7 @@ from countylake.plans.census import (
 )
 from countylake.plans.deaths import current_weekly_deaths_frame
 from countylake.plans.facilities import facility_counts
-from countylake.plans.loads import COVID_DEATH_COLUMNS, covid_death_rows
+from countylake.plans.loads import COVID_DEATH_COLUMNS
 from countylake.sinks.lake import lake_for
 from countylake.sources.tables import Tables
 
@@ -72,7 +73,7 @@ def _per_100k(count: Column, population: Column) -> Column:
 
 def county_health_profile_frame(
     shapes: DataFrame,
-    landed: DataFrame,
+    accepted: ParsedFiles,
     sheet_rows: DataFrame,
     facilities: DataFrame,
     reports: DataFrame,
@@ -80,14 +81,14 @@ def county_health_profile_frame(
 ) -> DataFrame:
     """One row per county boundary; what a source does not know is null."""
     key = "county_fips_code"
-    population = current_population_frame(landed).select(
+    population = current_population_frame(accepted).select(
         F.col("fips").alias(key),
         F.col("pop_total").alias("population"),
         _share(F.col("pop_bla_only_nonhis"), F.col("pop_total")).alias("share_black"),
         _share(F.col("pop_his_or_lat"), F.col("pop_total")).alias("share_hispanic"),
     )
     income = latest_by(
-        income_by_year(landed), ["GEOID"], ["YEAR"], ["YEAR", "SAEMHI_PT", "SAEPOVRTALL_PT"]
+        income_by_year(accepted), ["GEOID"], ["YEAR"], ["YEAR", "SAEMHI_PT", "SAEPOVRTALL_PT"]
     ).select(
         F.col("GEOID").alias(key),
         F.col("YEAR").alias("income_year"),
@@ -113,24 +114,18 @@ def county_health_profile_frame(
     )
 
 
-def covid_death_disparities_frame(landed: DataFrame) -> DataFrame:
+def covid_death_disparities_frame(accepted: ParsedFiles) -> DataFrame:
     """Rates from the newest complete deaths file that has data rows."""
-    # such a file ends in a newline, and its first newline is not that one
-    body = F.col("body")
-    filled = landed.where(
-        (F.col("workflow_id") == "CDC_COVID_DEATHS") & body.endswith("\n") & (F.locate("\n", body) < F.length(body))
-    )
-    newest = filled.agg(F.max(F.struct("fetched_at", "file_name")).alias("newest"))
-    rows, _ = covid_death_rows(
-        filled.join(newest, F.struct("fetched_at", "file_name") == F.col("newest"), "left_semi")
-    )
+    every = accepted.rows("CDC_COVID_DEATHS")
+    file = F.struct("fetched_at", "file_name")
+    rows = every.join(every.agg(F.max(file).alias("newest")), file == F.col("newest"), "left_semi")
     counted = rows.select(*[name for name, _ in COVID_DEATH_COLUMNS]).distinct()
     for _, deaths, _ in DEATH_GROUPS:
         counted = counted.where(F.col(deaths).isNotNull())
     counties = (
         counted.groupBy(pad_fips("fips_code").alias("fips"))
         .agg(*[F.sum(deaths).alias(deaths) for _, deaths, _ in DEATH_GROUPS])
-        .join(current_population_frame(landed), "fips")
+        .join(current_population_frame(accepted), "fips")
     )
     groups = F.array(*[
         F.struct(F.lit(name).alias("race_ethnicity"), F.col(deaths).alias("deaths"), F.col(people).alias("population"))
@@ -150,13 +145,13 @@ def covid_death_disparities_frame(landed: DataFrame) -> DataFrame:
     return sums.withColumn("ratio_to_white", F.when(white != 0, F.col("deaths_per_100k") / white))
 
 
-def weekly_case_hotspots_frame(reports: DataFrame, adjacency: DataFrame, landed: DataFrame) -> DataFrame:
+def weekly_case_hotspots_frame(reports: DataFrame, adjacency: DataFrame, accepted: ParsedFiles) -> DataFrame:
     """The Getis-Ord Gi* statistic of every county and week that has a case rate."""
     values = (
         weekly_new_cases(reports)
         .groupBy("week_start", pad_fips("fips").alias("fips"))
         .agg(F.sum("weekly_new_cases").alias("new_cases"))
-        .join(county_population(landed).where("population > 0"), "fips")
+        .join(county_population(accepted).where("population > 0"), "fips")
         .select("week_start", "fips", _per_100k(F.col("new_cases"), F.col("population")).alias("x"))
     )
     country = values.groupBy("week_start").agg(
@@ -202,15 +197,15 @@ def county_health_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace the stored profile table; a missing code or name stops the write."""
     t = Tables(spark, source_dir)
     profile = county_health_profile_frame(
-        t.county_shapes, t.landed_files, t.care_sheet_rows, t.care_facilities, t.case_reports, t.death_counts
+        t.county_shapes, LoadedFiles(spark, source_dir), t.care_sheet_rows, t.care_facilities, t.case_reports, t.death_counts
     )
     return lake_for(spark, source_dir).overwrite(profile, PROFILE_TABLE, declared=PROFILE_SCHEMA)
 
 
 def covid_death_disparities(spark: SparkSession, source_dir: str) -> DataFrame:
-    return covid_death_disparities_frame(Tables(spark, source_dir).landed_files)
+    return covid_death_disparities_frame(LoadedFiles(spark, source_dir))
 
 
 def weekly_case_hotspots(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
-    return weekly_case_hotspots_frame(t.case_reports, t.adjacency_rows, t.landed_files)
+    return weekly_case_hotspots_frame(t.case_reports, t.adjacency_rows, LoadedFiles(spark, source_dir))

@@ -8,8 +8,8 @@ snapshot for each new file.
 ``retry_failed_loads`` reads the load deliveries: a delivery that was
 delivered again failed (the subscription redelivers a refused load after a
 backoff of at least 30 seconds).  Loads that failed and are due again are
-re-run; each run writes its record into its own ``message_id`` partition with
-a dynamic partition overwrite, so a rerun replaces rather than duplicates.
+tried again on what has landed by now.  Their rows go to tables below ``retried_loads``, by the day on
+which the loads first failed; a rerun replaces the days that it holds, so it never duplicates a row.
 """
 
 from __future__ import annotations
@@ -19,10 +19,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countylake.plans import acquire, loads
+from countylake.config import checkpoint_dir
+from countylake.plans import acquire, completion_loads, loads
 from countylake.plans import messages as msg
-from countylake.sinks.lake import lake_for
-from countylake.sources.landed import file_status
+from countylake.sinks.lake import Lake, lake_for
 from countylake.sources.tables import Tables
 
 RETRY_BACKOFF_SECONDS = 30
@@ -53,19 +53,8 @@ def weekly_refresh_run(spark: SparkSession, source_dir: str, tasks: int = 16) ->
     done = acquire.completions(fetched, requests)
 
     landed = _landed_with_new(spark, t.landed_files, lake)
-    loaded = {
-        "STATE_NAMES": loads.run_file_load(lake, landed, loads.STATE_NAMES_LOAD, loads.state_name_rows),
-        "COUNTY_NAMES": loads.run_file_load(lake, landed, loads.COUNTY_NAMES_LOAD, loads.county_name_rows),
-        "POPULATION_BY_RACE": loads.run_file_load(
-            lake, landed, loads.POPULATION_LOAD, loads.population_rows
-        ),
-        "HOUSEHOLD_INCOME": loads.run_file_load(
-            lake,
-            landed.where(F.col("workflow_id") == "HOUSEHOLD_INCOME"),
-            loads.INCOME_LOAD,
-            loads.income_rows,
-            unit=loads.snapshot_of(F.col("file_name")),
-        ),
+    census = ("STATE_NAMES", "COUNTY_NAMES", "POPULATION_BY_RACE", "HOUSEHOLD_INCOME")
+    loaded = {workflow: loads.load_files(lake, landed, workflow) for workflow in census} | {
         "COUNTY_ADJACENCY": loads.load_county_adjacency(spark, source_dir),
         "PRIMARY_CARE_ACCESS": loads.load_primary_care_access(spark, source_dir),
     }
@@ -133,27 +122,30 @@ def retry_failed_loads(
     due = due.withColumn(
         "due_at", F.col("last_failed_at") + F.expr(f"INTERVAL {RETRY_BACKOFF_SECONDS} SECONDS")
     ).where(F.col("due_at") <= F.col("as_of"))
-
-    status = file_status(t.landed_files)
-    files = status.select(
-        "workflow_id",
-        F.substring_index("file_name", "/", -1).alias("locator"),
-        "status",
-        "data_rows",
+    checkpoint_dir(spark)
+    due = due.checkpoint(eager=True)
+
+    # what each load finds when it is tried again now
+    asked_for = {row.workflow_id for row in due.select("workflow_id").distinct().collect()}  # one of the known workflows each
+    found = completion_loads.landing_rows(t, asked_for)
+    again = (
+        t.ingest_messages.where(F.col("subscription") == msg.LOAD).drop("received_at")
+        .join(due.select("message_id", F.col("as_of").alias("received_at")), "message_id")
+    )
+    tries = completion_loads.load_tries_frame(again, completion_loads.landings_frame(t.landed_files, found))
+    results = completion_loads.last_tries(tries).select(
+        "message_id", F.col("status").alias("rerun_status"), "snapshot", F.coalesce("row_count", F.lit(0)).alias("data_rows")
     )
-    checked = due.join(files, ["workflow_id", "locator"], "left").groupBy(
-        "message_id", "workflow_id", "target_table", "locator", "failed_attempts",
-        "first_failed_at", "due_at",
-    ).agg(
-        F.count("status").alias("files"),
-        F.count(F.when(F.col("status") == "valid", 1)).alias("valid_files"),
-        F.coalesce(F.sum(F.when(F.col("status") == "valid", F.col("data_rows"))), F.lit(0)).cast("bigint").alias("data_rows"),
+    rerun = (
+        due.drop("as_of", "last_failed_at").join(results, "message_id")
+        .withColumns({"rerun_at": F.current_timestamp(), "failed_on": F.to_date("first_failed_at")})
+        .checkpoint(eager=True)
     )
-    rerun = checked.withColumn(
-        "rerun_status",
-        F.when(F.col("target_table").isNull(), "no_load")
-        .when(F.col("valid_files") > 0, "loaded")
-        .otherwise("failed_again"),
-    ).withColumn("rerun_at", F.current_timestamp())
-    stored = lake.overwrite_partitions(rerun, "load_reruns", ["message_id"])
-    return stored.select(*[F.col(c).cast("bigint") if c == "message_id" else F.col(c) for c in rerun.columns])
+    retried = Lake(spark, lake.path("retried_loads"), f"{lake.database}_retried_loads")
+    loaded = rerun.where("rerun_status = 'loaded'").select("message_id", "workflow_id", "snapshot", "failed_on")
+    for (workflow,) in loaded.select("workflow_id").distinct().collect():
+        asked = loaded.where(F.col("workflow_id") == workflow).drop("workflow_id")
+        rows = found[workflow][0].join(asked, "snapshot").withColumn("ingestion_time", loads.load_instant(None))
+        retried.overwrite_partitions(rows, msg.TARGET_TABLES[workflow], ["failed_on"])
+    # written last, so that a run that stops before this is repeated
+    return lake.overwrite_partitions(rerun, "load_reruns", ["failed_on"]).select(*rerun.columns)

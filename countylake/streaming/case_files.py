@@ -4,8 +4,8 @@
   the cases history table, partitioned by landing hour.
 * ``stream_case_upsert``      -- merge each micro-batch into the current case
   series table (landed last wins), partition by partition.
-* ``stream_state_daily_totals`` -- per state and date, totals of the reports
-  received, emitted once the date is final under a lateness limit.
+* ``stream_state_daily_totals`` -- per state and date, totals over its counties, each
+  counted once, emitted once the date is final under a lateness limit.
 
 The source is a folder (or file) of Parquet case reports; files are picked up
 in arrival order, ``max_files`` at a time.
@@ -25,6 +25,8 @@ from countylake.sources.tables import split_source, table_path
 
 HISTORY_TABLE = "daily_case_files"
 TOTALS_TABLE = "state_daily_totals_final"
+#: Apart from the table of the batch upsert, so that neither merge can undo the other's.
+STREAMED_SERIES = "case_series_streamed"
 
 
 def read_parquet_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
@@ -101,9 +103,9 @@ def stream_case_upsert_from(
     spark: SparkSession, source: str, lake: Lake, checkpoint: str, max_files: int | None = None
 ) -> DataFrame:
     stream = read_case_stream(spark, source, max_files)
-    writer = stream.writeStream.foreachBatch(lambda batch, _id: merge_into_current(lake, batch))
+    writer = stream.writeStream.foreachBatch(lambda batch, _id: merge_into_current(lake, batch, STREAMED_SERIES))
     _run(writer, checkpoint)
-    return current_table(lake).drop("source_file")
+    return current_table(lake, STREAMED_SERIES).drop("source_file")
 
 
 def stream_case_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -120,9 +122,10 @@ def stream_case_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def state_report_totals(stream: DataFrame, lateness: str = "14 days") -> DataFrame:
-    """Per state and report date: rows, reporting counties and cases reported.
+    """Per state and report date: rows received, reporting counties and their cases.
 
-    The event time is the report date (midnight UTC).  A date is emitted once
+    A county that reported a date several times counts with the report that landed last
+    (ties: most cases).  The event time is the report date (midnight UTC).  A date is emitted once
     the watermark (latest date seen minus ``lateness``) has passed it; rows for
     a date that arrive later than that are dropped from the totals.
     """
@@ -130,12 +133,14 @@ def state_report_totals(stream: DataFrame, lateness: str = "14 days") -> DataFra
     return (
         stream.withColumn("event_time", event)
         .withWatermark("event_time", lateness)
+        .groupBy("state", "county", "fips", "event_time")
+        .agg(F.count("*").alias("reports"), F.max(F.struct("landed_at", "cases")).alias("last"))
         .groupBy("state", "event_time")
         .agg(
-            F.count("*").alias("reports"),
-            F.approx_count_distinct("fips").alias("counties_reporting"),
-            F.sum("cases").alias("cases_reported"),
-            F.max("landed_at").alias("last_landed_at"),
+            F.sum("reports").alias("reports"),
+            F.count("*").alias("counties_reporting"),
+            F.sum("last.cases").alias("cases_reported"),
+            F.max("last.landed_at").alias("last_landed_at"),
         )
         .select(
             "state",

@@ -8,8 +8,10 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from countylake.plans import census, loads
+from countylake.plans import census, deaths, loads
+from countylake.plans.accepted import ParsedFiles
 from countylake.sources.landed import file_status
+from countylake.sources.tables import Tables
 
 POP = [
     ("DP05_0070E", "pop_total"), ("DP05_0071E", "pop_his_or_lat"), ("DP05_0077E", "pop_whi_only_nonhis"),
@@ -127,7 +129,7 @@ def test_latest_county_names_and_changes(spark, folder):
             if k not in best or cand > best[k]:
                 best[k] = cand
     got = {(r["state_fips_code"], r["county_fips_code"]): (r["county_name"] or "", r["file_name"])
-           for r in census.latest_county_names_frame(spark.read.parquet(f"{folder}/landed_files.parquet")).collect()}
+           for r in census.latest_county_names_frame(ParsedFiles(spark.read.parquet(f"{folder}/landed_files.parquet"))).collect()}
     assert got == {k: (v[2], v[1]) for k, v in best.items()}
 
     order = sorted(want.items(), key=lambda kv: (kv[1][0], kv[0]))
@@ -239,3 +241,12 @@ def test_load_household_income(spark, folder):
     got = [(r["GEOID"], r["SAEMHI_PT"], r["STATE"], r["YEAR"], r["file_name"]) for r in rows.collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
     assert "time" not in rows.columns and "state" not in rows.columns and "STATE" in rows.columns
+
+
+def test_rates_parse_no_file_twice(spark, sf0001):
+    first = deaths.deaths_per_100k(spark, sf0001)
+    again = deaths.deaths_per_100k(spark, sf0001)
+    plan = again._jdf.queryExecution().executedPlan().toString()
+    assert "landed_files" in plan and "from_json" not in plan and "body" not in plan
+    parsed = deaths.deaths_per_100k_frame(Tables(spark, sf0001).death_counts, ParsedFiles(Tables(spark, sf0001).landed_files))
+    assert first.count() and not again.exceptAll(parsed).count() and not parsed.exceptAll(again).count()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from countylake.plans import cases, census, deaths, facilities, loads, profiles
+from countylake.plans.accepted import ParsedFiles
 from countylake.sinks.lake import Lake, SchemaMismatch, lake_for
 from countylake.sources.tables import Tables
 
@@ -34,7 +35,7 @@ def test_profile_gathers_the_other_tables(spark, folder, population):
     assert len(got) == Tables(spark, folder).county_shapes.count()
     clinics = {r["county_fips_code"]: r["facilities"] for r in facilities.facilities_per_county(spark, folder).collect()}
     income = {}
-    for r in census.income_by_year(Tables(spark, folder).landed_files).collect():
+    for r in census.income_by_year(ParsedFiles(Tables(spark, folder).landed_files)).collect():
         income[r["GEOID"]] = max(income.get(r["GEOID"], (0,)), (r["YEAR"], r["SAEMHI_PT"], r["SAEPOVRTALL_PT"]))
     last = {}
     for r in cases.current_series(Tables(spark, folder).case_reports).where("fips is not null").collect():

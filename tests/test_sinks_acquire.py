@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from countylake.plans import acquire, loads
-from countylake.sinks.lake import Lake, SchemaMismatch
+from countylake.sinks.lake import Lake, lake_for, SchemaMismatch
 
 
 def _lake(spark):
@@ -153,4 +153,7 @@ def test_retry_reruns_replace_rather_than_duplicate(spark):
     first = refresh.retry_failed_loads(spark, src).collect()
     assert [(r["message_id"], r["failed_attempts"], r["rerun_status"]) for r in first] == [(1, 2, "loaded")]
     again = refresh.retry_failed_loads(spark, src).collect()
+    lake = lake_for(spark, src)
+    stored = Lake(spark, lake.path("retried_loads"), "retried").read("state_names").collect()
+    assert [(r["message_id"], r["state_name"]) for r in stored] == [(1, "Alder")]
     assert len(again) == 1

@@ -112,6 +112,19 @@ def test_state_totals_emit_only_final_dates(spark, sf0001):
     assert all(r["reports"] <= batch[(r["state"], r["date"])] for r in got)
 
 
+def test_state_totals_count_revised_reports_once(spark):
+    work = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    # made-up reports for the test: Alder is revised and repeated, Birch has no code
+    rows = [("2021-01-01", "Alder", 1, 5, 1), ("2021-01-01", "Alder", 1, 9, 2), ("2021-01-01", "Alder", 1, 9, 2), ("2021-01-01", "Birch", None, 4, 1),
+            ("2021-03-01", "Alder", 1, 50, 9)]
+    reports = spark.createDataFrame(rows, "day string, county string, fips long, cases long, hour int").selectExpr(
+        "to_date(day) AS date", "county", "'Ohio' AS state", "fips", "cases", "timestamp_seconds(hour * 3600) AS landed_at"
+    )
+    reports.write.parquet(f"{work}/landing")
+    got = case_files.stream_state_daily_totals_from(spark, f"{work}/landing", Lake(spark, f"{work}/lake"), f"{work}/ckpt").collect()
+    assert [(r["reports"], r["counties_reporting"], r["cases_reported"]) for r in got] == [(4, 2, 13)]
+
+
 def test_messages_once_survive_a_replay_from_scratch(spark, sf0001):
     work = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
     lake = Lake(spark, os.path.join(work, "lake"))
