@@ -182,6 +182,56 @@ def county_name_mismatch_frame(shapes: DataFrame, accepted: ParsedFiles) -> Data
     return both.where(differs).select("county_fips_code", "shape_name", "census_name")
 
 
+# ---------------------------------------------------------------------------
+# names and populations through time
+
+
+def _snapshot_values(accepted: ParsedFiles, workflow: str, column: str, name: str) -> DataFrame:
+    """``fips, at, <name>``: what a county has from ``at`` on, as an array of one value.
+
+    Every file that lists a county sets its value; the next file's time takes it back, unless that file sets it again.
+    """
+    # of files fetched together the last name counts; the window sees one row per file
+    files = accepted.files(workflow).groupBy("fetched_at").agg(F.max("file_name").alias("file_name"))
+    files = files.withColumn("next_at", F.lead("fetched_at").over(Window.orderBy("fetched_at")))
+    values = (
+        accepted.rows(workflow).drop("fetched_at")
+        .withColumn("fips", F.concat("state_fips_code", "county_fips_code")).where("fips is not null")
+        .groupBy("file_name", "fips").agg(F.max(column).alias("value")).join(files, "file_name")
+    )
+    changes = F.array(
+        F.struct(F.col("fetched_at").alias("at"), "value"), F.struct(F.col("next_at").alias("at"), F.lit(None).alias("value"))
+    )
+    return (
+        values.select("fips", F.inline(changes)).where("at is not null")
+        .groupBy("fips", "at").agg(F.array(F.max("value")).alias(name))
+    )
+
+
+def county_history_periods_frame(accepted: ParsedFiles) -> DataFrame:
+    """One row per county and period in which neither its name nor its population changes."""
+    names = _snapshot_values(accepted, "COUNTY_NAMES", "county_name", "name")
+    populations = _snapshot_values(accepted, "POPULATION_BY_RACE", "pop_total", "people")
+    through_time = Window.partitionBy("fips").orderBy("at")
+
+    def known(column: str):
+        return F.get(F.last(column, ignorenulls=True).over(through_time), F.lit(0))
+
+    states = names.join(populations, ["fips", "at"], "full").select(
+        "fips", "at", known("name").alias("county_name"), known("people").alias("population")
+    )
+
+    def changes(column: str):
+        return ~F.col(column).eqNullSafe(F.lag(column).over(through_time))
+
+    return (
+        states.withColumn("changed", changes("county_name") | changes("population")).where("changed")
+        .withColumn("valid_to", F.lead("at").over(through_time))
+        .where("county_name is not null or population is not null")
+        .select("fips", F.col("at").alias("valid_from"), "valid_to", "county_name", "population")
+    )
+
+
 # ---------------------------------------------------------------------------
 # income
 
@@ -360,6 +410,11 @@ def county_name_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
     return county_name_mismatch_frame(t.county_shapes, LoadedFiles(spark, source_dir))
 
 
+def county_history_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What every county was called, and how many people it had, at any time."""
+    return county_history_periods_frame(LoadedFiles(spark, source_dir))
+
+
 def income_year_over_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return income_year_over_year_frame(LoadedFiles(spark, source_dir))
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
+from countylake.config import parallelism
 from countylake.functions.fips import pad_fips
 from countylake.operators.latest import latest_by
 from countylake.plans.accepted import LoadedFiles, ParsedFiles
@@ -145,12 +146,17 @@ def covid_death_disparities_frame(accepted: ParsedFiles) -> DataFrame:
     return sums.withColumn("ratio_to_white", F.when(white != 0, F.col("deaths_per_100k") / white))
 
 
+def county_week_cases(reports: DataFrame) -> DataFrame:
+    """``week_start, fips, new_cases``: new cases of every county code and week."""
+    return weekly_new_cases(reports).groupBy("week_start", pad_fips("fips").alias("fips")).agg(
+        F.sum("weekly_new_cases").alias("new_cases")
+    )
+
+
 def weekly_case_hotspots_frame(reports: DataFrame, adjacency: DataFrame, accepted: ParsedFiles) -> DataFrame:
     """The Getis-Ord Gi* statistic of every county and week that has a case rate."""
     values = (
-        weekly_new_cases(reports)
-        .groupBy("week_start", pad_fips("fips").alias("fips"))
-        .agg(F.sum("weekly_new_cases").alias("new_cases"))
+        county_week_cases(reports)
         .join(county_population(accepted).where("population > 0"), "fips")
         .select("week_start", "fips", _per_100k(F.col("new_cases"), F.col("population")).alias("x"))
     )
@@ -189,6 +195,42 @@ def weekly_case_hotspots_frame(reports: DataFrame, adjacency: DataFrame, accepte
     )
 
 
+def matched_access_frame(profile: DataFrame) -> DataFrame:
+    """Each county without urgent care beside the most similar one that has it.
+
+    County codes have five digits, so all counties with a facility fit into one list.
+    """
+    traits = ["share_black", "share_hispanic", "median_income", "poverty_rate", "log_population"]
+    given = profile.where("population > 0").withColumn("log_population", F.log("population")).dropna(subset=traits)
+    spread = given.agg(*[
+        F.struct(F.avg(c).alias("mean"), F.when(F.min(c) < F.max(c), F.stddev_pop(c)).alias("deviation")).alias(c) for c in traits
+    ])
+    scales = spread.select(F.struct(*traits)).scalar()
+    # a trait that is the same everywhere has no deviation, and tells no counties apart
+    scaled = given.withColumn("scales", scales).select(
+        "county_fips_code", "facilities", "deaths_per_100k",
+        F.array(*[F.coalesce((F.col(c) - F.col(f"scales.{c}.mean")) / F.col(f"scales.{c}.deviation"), F.lit(0.0)) for c in traits]).alias("traits"),
+    )
+    served = scaled.where("facilities > 0").agg(F.collect_list(F.struct("county_fips_code", "traits", "deaths_per_100k"))).scalar()
+
+    def compared(other):
+        squares = F.zip_with("traits", other["traits"], lambda a, b: (a - b) * (a - b))
+        distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x))
+        return F.struct(distance.alias("distance"), other["county_fips_code"].alias("code"), other["deaths_per_100k"].alias("rate"))
+
+    # few rows with much to compute each: every core gets a share
+    seeking = scaled.where("facilities = 0").repartition(parallelism(profile.sparkSession), "county_fips_code")
+    matched = seeking.withColumn("served", served).withColumn("match", F.array_min(F.transform("served", compared)))
+    return matched.where("match is not null").select(
+        "county_fips_code",
+        F.col("match.code").alias("match_fips_code"),
+        "match.distance",
+        "deaths_per_100k",
+        F.col("match.rate").alias("match_deaths_per_100k"),
+        (F.col("deaths_per_100k") - F.col("match.rate")).alias("difference"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # jobs
 
@@ -202,6 +244,11 @@ def county_health_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return lake_for(spark, source_dir).overwrite(profile, PROFILE_TABLE, declared=PROFILE_SCHEMA)
 
 
+def matched_access_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """COVID death rates without and with urgent care nearby, between counties of like population."""
+    return matched_access_frame(county_health_profile(spark, source_dir))
+
+
 def covid_death_disparities(spark: SparkSession, source_dir: str) -> DataFrame:
     return covid_death_disparities_frame(LoadedFiles(spark, source_dir))
 
