@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countylake.config import checkpoint_dir
+from countylake.config import checkpoint_dir, parallelism
 from countylake.plans import loads
 from countylake.plans import messages as msg
 from countylake.sinks.lake import Lake, lake_for
@@ -118,6 +118,16 @@ def last_tries(tries: DataFrame) -> DataFrame:
     )
 
 
+def rows_asked_for(rows: DataFrame, asked: DataFrame) -> DataFrame:
+    """The rows of each landing once for every message in ``asked`` that loads it, with that message's columns.
+
+    A landing's rows are parsed, and spread over tasks, before they multiply: many messages can ask for one landing.
+    Tasks hold the asked messages' ids and landings, never their bodies.
+    """
+    wanted = rows.join(F.broadcast(asked.select("snapshot").distinct()), "snapshot", "left_semi")
+    return wanted.repartition(parallelism(rows.sparkSession)).join(F.broadcast(asked), "snapshot")
+
+
 def completion_lake(spark: SparkSession, source_dir: str) -> Lake:
     """Where the tables of these loads are kept."""
     lake = lake_for(spark, source_dir)
@@ -139,7 +149,7 @@ def run_completion_loads(spark: SparkSession, source_dir: str) -> DataFrame:
     for (workflow,) in due.select("workflow_id").distinct().collect():  # one of the known workflows each
         rows, _ = found[workflow]
         asked = due.where(F.col("workflow_id") == workflow).select("message_id", "snapshot")
-        stamped = rows.join(asked, "snapshot").withColumn("ingestion_time", loads.load_instant(None))
+        stamped = rows_asked_for(rows, asked).withColumn("ingestion_time", loads.load_instant(None))
         lake.append_new(stamped, msg.TARGET_TABLES[workflow], key=["message_id"])
     # written last: a run that stops before this tries again, and stored messages are skipped
     if not new.isEmpty():

@@ -165,7 +165,7 @@ def named_rows(
     rejected = checked.where(F.col("reject_reason").isNotNull()).select(
         "file_name", F.lit(workflow).alias("workflow_id"), "reject_reason"
     )
-    rows = explode_rows(accepted, ["file_name", "fetched_at"]).select(
+    rows = explode_rows(accepted, ["file_name", "fetched_at"], [src for src, _ in columns]).select(
         *[cell(src).alias(dst) for src, dst in columns], "file_name", "fetched_at", "row_no"
     )
     return rows, rejected
@@ -272,7 +272,7 @@ def income_rows(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
         )
     )
     accepted = files.join(good, "snapshot", "left_semi")
-    rows = explode_rows(accepted, ["file_name", "fetched_at", "snapshot"]).select(
+    rows = explode_rows(accepted, ["file_name", "fetched_at", "snapshot"], [name for name, _ in INCOME_FIELDS]).select(
         *[_typed_cell(cell(name), t).alias(name) for name, t in INCOME_FIELDS],
         "file_name",
         "fetched_at",
@@ -292,16 +292,16 @@ def covid_death_rows(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
     rejected = files.where(cut).select(
         "file_name", F.lit("CDC_COVID_DEATHS").alias("workflow_id"), F.lit("cut_off").alias("reject_reason")
     )
-    records = csv_text.explode_records(files.where(~cut), ["file_name", "fetched_at"])
-    header = F.transform(F.col("header"), csv_text.normalize_name)
-    with_names = records.withColumn("header", header)
+    records = csv_text.explode_records(
+        files.where(~cut), ["file_name", "fetched_at"], [name for name, _ in COVID_DEATH_COLUMNS], csv_text.normalize_name
+    )
 
     def value(name: str, type_name: str) -> Column:
         text = cell(name)
         text = F.when(text != "NA", text)
         return _typed_cell(text, type_name)
 
-    rows = with_names.select(
+    rows = records.select(
         *[value(name, t).alias(name) for name, t in COVID_DEATH_COLUMNS],
         "file_name",
         "fetched_at",
@@ -322,7 +322,7 @@ def unseen_files(lake: Lake, landed: DataFrame, table: str, unit: Column | None
     The filter works on file names before any body is parsed, so a load run
     parses only newly landed files, however long the landing history grows.
     """
-    # files are the units of the history table: their names are known without reading it
+    # files are the units of the history table: their names are known without reading its other columns
     unseen = landed
     if lake.exists(table):
         unseen = unseen.join(lake.units(table).withColumnRenamed("unit", "file_name"), "file_name", "left_anti")

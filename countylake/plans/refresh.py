@@ -145,7 +145,7 @@ def retry_failed_loads(
     loaded = rerun.where("rerun_status = 'loaded'").select("message_id", "workflow_id", "snapshot", "failed_on")
     for (workflow,) in loaded.select("workflow_id").distinct().collect():
         asked = loaded.where(F.col("workflow_id") == workflow).drop("workflow_id")
-        rows = found[workflow][0].join(asked, "snapshot").withColumn("ingestion_time", loads.load_instant(None))
+        rows = completion_loads.rows_asked_for(found[workflow][0], asked).withColumn("ingestion_time", loads.load_instant(None))
         retried.overwrite_partitions(rows, msg.TARGET_TABLES[workflow], ["failed_on"])
     # written last, so that a run that stops before this is repeated
     return lake.overwrite_partitions(rerun, "load_reruns", ["failed_on"]).select(*rerun.columns)

@@ -31,7 +31,7 @@ Parsed = tuple[DataFrame, DataFrame]
 def adjacency_rows(landed: DataFrame) -> Parsed:
     """The neighbour list of every county, in the order of its lines in the file."""
     cut = csv_text.is_cut_off(F.col("body"))
-    edges = csv_text.explode_records(landed.where(~cut), ["file_name"]).select(
+    edges = csv_text.explode_records(landed.where(~cut), ["file_name"], ["fipscounty", "fipsneighbor"]).select(
         "file_name", "row_no", *[F.nullif(cell(name), F.lit("")).alias(name) for name in ("fipscounty", "fipsneighbor")]
     )
     lists = edges.where("fipscounty is not null").groupBy("file_name", F.col("fipscounty").alias("county_geoid")).agg(

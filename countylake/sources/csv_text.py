@@ -8,11 +8,13 @@ quotes, so parsing stays in the JVM and runs per line in parallel.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from countylake.sources.values_json import places
+
 _OUTSIDE_QUOTES_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 
@@ -40,20 +42,23 @@ def is_cut_off(body: Column) -> Column:
     return ~body.endswith("\n")
 
 
-def explode_records(files: DataFrame, keep: list[str], body: str = "body") -> DataFrame:
-    """One row per data line: ``keep`` columns, ``header``, ``row_no`` and ``row``."""
-    lines = body_lines(F.col(body))
-    with_header = files.select(
-        *keep,
-        lines.alias("_lines"),
-        split_fields(F.get(lines, 0)).alias("header"),
+def explode_records(
+    files: DataFrame, keep: list[str], names: Sequence[str], rename: Callable[[Column], Column] | None = None
+) -> DataFrame:
+    """One row per data line: ``keep`` columns, ``row_no``, ``row`` and the ``places`` of the named cells.
+
+    ``rename`` changes the header's names before the given ones are looked up.
+    """
+    header = split_fields(F.get(F.col("_lines"), 0))
+    with_header = files.select(*keep, body_lines(F.col("body")).alias("_lines")).select(
+        *keep, "_lines", (F.transform(header, rename) if rename else header).alias("header")
     )
     data = F.slice(F.col("_lines"), 2, F.greatest(F.size("_lines") - 1, F.lit(0)))
-    return with_header.select(
-        *keep, "header", F.posexplode(data).alias("row_pos", "_line")
+    return with_header.select(*keep, "_lines", places(names)).select(
+        *keep, "places", F.posexplode(data).alias("row_pos", "_line")
     ).select(
         *keep,
-        "header",
+        "places",
         (F.col("row_pos") + 1).alias("row_no"),
         split_fields(F.col("_line")).alias("row"),
     )

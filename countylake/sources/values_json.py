@@ -58,22 +58,27 @@ def header_is(header: Column, names: Sequence[str]) -> Column:
     return F.coalesce(have == expected, F.lit(False))
 
 
-def explode_rows(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per data row: ``keep`` columns, ``header``, ``row_no`` (1-based) and ``row``."""
+def places(names: Sequence[str]) -> Column:
+    """Where ``header`` has each name, from 1; 0 when it is absent.
+
+    Found once per file, so that its rows need no search for their cells.
+    """
+    return F.struct(*[F.array_position("header", name).cast("int").alias(name) for name in dict.fromkeys(names)]).alias("places")
+
+
+def explode_rows(parsed: DataFrame, keep: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """One row per data row: ``keep`` columns, ``row_no`` (1-based), ``row`` and the ``places`` of the named cells."""
     data = F.slice(F.col("values"), 2, F.greatest(F.size("values") - 1, F.lit(0)))
-    return parsed.select(
+    return parsed.select(*keep, places(names), "values").select(
         *keep,
-        "header",
+        "places",
         F.posexplode(data).alias("row_pos", "row"),
     ).withColumn("row_no", F.col("row_pos") + 1).drop("row_pos")
 
 
-def cell(name: str, header: Column | None = None, row: Column | None = None) -> Column:
-    """The cell of ``row`` under header name ``name``; null when the name is absent."""
-    header = F.col("header") if header is None else header
-    row = F.col("row") if row is None else row
-    pos = F.array_position(header, name)
-    return F.when(pos > 0, F.get(row, (pos - 1).cast("int")))
+def cell(name: str) -> Column:
+    """The cell of ``row`` under one of the names in ``places``; null when the header lacks it."""
+    return F.get(F.col("row"), F.col("places").getField(name) - 1)
 
 
 def column_exists(name: str, header: Column | None = None) -> Column:

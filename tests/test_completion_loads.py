@@ -5,6 +5,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from countylake.plans import completion_loads as jobs
 
@@ -51,6 +52,14 @@ def test_messages_are_tried_until_one_try_ends_them(spark):
     }
 
 
+def test_rows_of_one_landing_multiply_in_several_tasks(spark):
+    rows = spark.range(0, 40, 1, 1).selectExpr("if(id < 32, 's1', 's2') AS snapshot", "id AS a")
+    asked = spark.createDataFrame([(7, "s1"), (8, "s1"), (9, "s3")], "message_id long, snapshot string")
+    got = jobs.rows_asked_for(rows, asked).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r.message_id, r.a) for r in got) == [(i, a) for i in (7, 8) for a in range(32)]
+    assert len({r.task for r in got}) > 1
+
+
 @pytest.mark.parametrize("name", ["sf0.001"])
 def test_a_rerun_adds_no_rows(spark, name):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], name)

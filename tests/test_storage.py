@@ -57,6 +57,18 @@ def test_overlapping_loads_store_a_file_once(spark, scratch):
     assert sorted(r.a for r in spark.table(lake.qualified("t")).select("a").collect()) == [1, 1, 2]
 
 
+def test_a_load_of_many_files_makes_one_folder(spark, scratch):
+    lake = new_lake(spark, scratch)
+
+    def files(n):
+        return spark.range(n).select(F.concat(F.lit("s/"), "id").alias("file_name"), F.col("id").alias("a"))
+
+    for n, folders in ((200, 1), (200, 1), (203, 2)):
+        assert lake.append_new(files(n), "t", ["file_name"]).count() == n
+        assert len(lake.folders("t")) == folders
+        assert lake.units("t").count() == spark.table(lake.qualified("t")).count() == n
+
+
 def test_appends_that_overlap_are_all_kept(spark, scratch):
     lake = new_lake(spark, scratch)
     with ThreadPoolExecutor(4) as pool:
