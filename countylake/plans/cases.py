@@ -75,6 +75,17 @@ def current_series(reports: DataFrame) -> DataFrame:
     )
 
 
+def current_counts(reports: DataFrame) -> DataFrame:
+    """Cases and deaths of the current series, for jobs that need no other column.
+
+    Rows that are equal in landing time, cases and deaths need no further tie-break here.  So the
+    aggregate, which sorts each task's reports before it combines them, holds little more than half the bytes.
+    """
+    order = F.struct("landed_at", "cases", F.col("deaths").isNotNull().alias("has_deaths"), "deaths")
+    best = reports.groupBy(*SERIES, "date").agg(F.max(order).alias("w"))
+    return best.select(*SERIES, "date", "w.cases", "w.deaths")
+
+
 def with_new_cases(series: DataFrame) -> DataFrame:
     w = _series_window()
     return (
@@ -196,7 +207,7 @@ def approx_new_case_quantiles_frame(reports: DataFrame, accuracy: int = 10000) -
 
 
 def case_fatality_by_state_frame(reports: DataFrame) -> DataFrame:
-    series = current_series(reports)
+    series = current_counts(reports)
     last = series.groupBy(*SERIES).agg(
         F.max(F.struct("date", "cases", "deaths")).alias("last")
     )

@@ -1,6 +1,7 @@
 import pytest
 
 from countylake.plans import cases
+from countylake.sources.tables import Tables
 from compare import assert_same
 
 ORACLES = [
@@ -28,3 +29,13 @@ def test_matches_reference_sql_on_odd_rows(spark, job, sql):
 
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     assert_same(job(spark, odd), sql, odd, ["case_reports"])
+
+
+@pytest.mark.parametrize(
+    "trend",
+    [cases.case_fatality_by_state_frame],
+)
+def test_trends_carry_only_cases_and_deaths(spark, sf0001, capsys, trend):
+    trend(Tables(spark, sf0001).case_reports).explain()
+    plan = capsys.readouterr().out
+    assert "deaths" in plan and "source_file" not in plan and "confirmed_cases" not in plan
