@@ -98,7 +98,7 @@ def with_new_cases(series: DataFrame) -> DataFrame:
 
 
 def daily_new_cases_frame(reports: DataFrame) -> DataFrame:
-    return with_new_cases(current_series(reports)).select(
+    return with_new_cases(current_counts(reports)).select(
         *SERIES, "date", "prev_date", "cases", "new_cases", "new_deaths"
     )
 
