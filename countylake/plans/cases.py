@@ -130,7 +130,7 @@ def state_daily_totals_frame(reports: DataFrame) -> DataFrame:
 
 def cumulative_regressions_frame(reports: DataFrame) -> DataFrame:
     return (
-        with_new_cases(current_series(reports))
+        with_new_cases(current_counts(reports))
         .where(F.col("prev_date").isNotNull() & (F.col("cases") < F.col("previous_cases")))
         .select(
             *SERIES,
