@@ -118,7 +118,7 @@ def rolling_7day_frame(reports: DataFrame) -> DataFrame:
 
 def state_daily_totals_frame(reports: DataFrame) -> DataFrame:
     return (
-        current_series(reports)
+        current_counts(reports)
         .groupBy("state", "date")
         .agg(
             F.sum("cases").alias("cases"),

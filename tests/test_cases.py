@@ -33,7 +33,7 @@ def test_matches_reference_sql_on_odd_rows(spark, job, sql):
 
 @pytest.mark.parametrize(
     "trend",
-    [cases.case_fatality_by_state_frame, cases.daily_new_cases_frame, cases.cumulative_regressions_frame],
+    [cases.case_fatality_by_state_frame, cases.daily_new_cases_frame, cases.cumulative_regressions_frame, cases.state_daily_totals_frame],
 )
 def test_trends_carry_only_cases_and_deaths(spark, sf0001, capsys, trend):
     trend(Tables(spark, sf0001).case_reports).explain()
