@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from countylake.functions.fips import pad_fips
 from countylake.operators.latest import latest_by
 from countylake.plans.accepted import LoadedFiles, ParsedFiles
-from countylake.plans.cases import CURRENT_SERIES_SQL, current_series
+from countylake.plans.cases import CURRENT_SERIES_SQL, current_counts
 from countylake.plans.census import county_population, latest_income
 from countylake.sources.tables import Tables
 
@@ -127,7 +127,7 @@ def poverty_vs_covid_deaths_frame(deaths: DataFrame, accepted: ParsedFiles) -> D
 def reconcile_weekly_deaths_frame(deaths: DataFrame, reports: DataFrame) -> DataFrame:
     weekly = current_weekly_deaths_frame(deaths)
     daily = (
-        current_series(reports)
+        current_counts(reports)
         .where(F.col("fips").isNotNull())
         .groupBy("fips", "date")
         .agg(
