@@ -5,12 +5,13 @@ import os
 from pyspark.sql import functions as F
 
 from countylake.plans import models
+from countylake.plans.accepted import ParsedFiles
 from countylake.sources.tables import Tables
 
 
 def test_forecast_beats_naive_and_mean_on_held_out_weeks(spark, sf001):
     t = Tables(spark, sf001)
-    feats = models.forecast_features(t.death_counts, t.case_reports, t.landed_files).where(
+    feats = models.forecast_features(t.death_counts, t.case_reports, ParsedFiles(t.landed_files)).where(
         F.col("label").isNotNull()
     ).cache()
     weeks = sorted(r[0] for r in feats.select("week").distinct().collect())

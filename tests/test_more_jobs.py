@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from countylake.plans import census, deaths, loads, messages
+from countylake.plans.accepted import ParsedFiles
 from test_loads_census import accepted
 from test_messages import expected_acquire, expected_load
 from test_rates_audits import latest_income
@@ -226,7 +227,7 @@ def test_approx_income_quantiles_within_rank_tolerance(spark):
 
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     values = defaultdict(list)
-    for r in census.income_by_year(spark.read.parquet(f"{folder}/landed_files.parquet")).collect():
+    for r in census.income_by_year(ParsedFiles(spark.read.parquet(f"{folder}/landed_files.parquet"))).collect():
         if r["SAEMHI_PT"] is not None:
             values[r["YEAR"]].append(r["SAEMHI_PT"])
     got = census.approx_income_quantiles(spark, folder).collect()
