@@ -39,10 +39,13 @@ def parse_values(body: Column) -> Column:
 
 
 def with_values(files: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``values``, ``header`` and ``data_rows`` columns to a frame of file bodies."""
-    values = parse_values(F.col(body))
+    """Add ``values``, ``header`` and ``data_rows`` columns to a frame of file bodies.
+
+    The values are exploded from an array of one.  Otherwise Spark would move a filter on them, and the
+    parsing with it, to before the files are spread, where one task can hold them all.
+    """
     return (
-        files.withColumn("values", values)
+        files.select("*", F.explode(F.array(parse_values(F.col(body)))).alias("values"))
         .withColumn("header", F.get(F.col("values"), 0))
         .withColumn(
             "data_rows",

@@ -150,3 +150,12 @@ def test_a_good_file_that_follows_a_bad_one_of_its_unit_brings_the_unit_back(spa
     unit = F.substring_index("file_name", "/", 1)
     assert [r.file_name for r in loads.unseen_files(lake, files, "t").collect()] == ["s1/b"]
     assert sorted(r.file_name for r in loads.unseen_files(lake, files, "t", unit).collect()) == ["s1/a", "s1/b"]
+
+
+def test_files_are_parsed_after_they_are_spread(spark, sf0001, capsys):
+    landed = spark.read.parquet(f"{sf0001}/landed_files.parquet")
+    for parse in (loads.state_name_rows, loads.population_rows):
+        for part in parse(landed):
+            part.explain()
+            before, after = capsys.readouterr().out.split("Exchange", 1)
+            assert "from_json" in before and "from_json" not in after
