@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countylake.config import checkpoint_dir, parallelism
@@ -26,13 +26,19 @@ from countylake.sources.tables import Tables
 NO_LOAD = [workflow for workflow, table in msg.TARGET_TABLES.items() if table is None]
 
 
-def landing_rows(t: Tables, workflows: Collection[str] = msg.TARGET_TABLES) -> dict[str, tuple[DataFrame, DataFrame]]:
-    """Per workflow, the rows to load with their ``snapshot``, and the refused snapshots."""
+def landing_rows(
+    t: Tables, workflows: Collection[str] = msg.TARGET_TABLES, landed: DataFrame | None = None
+) -> dict[str, tuple[DataFrame, DataFrame]]:
+    """Per workflow, the rows to load with their ``snapshot``, and the refused snapshots.
+
+    ``landed`` replaces the landed files, for callers that need only some landings.
+    """
+    landed = t.landed_files if landed is None else landed
     found = {}
     for workflow, ((_, columns), parse) in loads.FILE_LOADS.items():
         if workflow not in workflows:
             continue
-        rows, rejected = parse(t.landed_files)
+        rows, rejected = parse(landed)
         snapshot = loads.snapshot_of(F.col("file_name")).alias("snapshot")
         found[workflow] = rows.select(snapshot, *columns), rejected.select(snapshot)
     if "COUNTY_ADJACENCY" in workflows:
@@ -45,14 +51,27 @@ def landing_rows(t: Tables, workflows: Collection[str] = msg.TARGET_TABLES) -> d
     return found
 
 
+def landing_times(landed: DataFrame) -> DataFrame:
+    """``workflow_id, snapshot, completed_at`` of the landed files, whose bodies are not read."""
+    return landed.groupBy("workflow_id", loads.snapshot_of(F.col("file_name")).alias("snapshot")).agg(
+        F.max("fetched_at").alias("completed_at")
+    )
+
+
+def newest_landings(landed: DataFrame, at: Column) -> DataFrame:
+    """The files of each workflow's newest landing that was complete at one time: what every load tried then finds."""
+    complete = landing_times(landed).where(F.col("completed_at") <= at)
+    newest = complete.groupBy("workflow_id").agg(F.max(F.struct("completed_at", "snapshot"))["snapshot"].alias("_snapshot"))
+    named = landed.withColumn("_snapshot", loads.snapshot_of(F.col("file_name")))
+    return named.join(F.broadcast(newest), ["workflow_id", "_snapshot"], "left_semi").select(*landed.columns)
+
+
 def landings_frame(landed: DataFrame, found: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
     """``workflow_id, snapshot, completed_at, rejected, row_count`` of every landing.
 
     Landings that were complete before any message have no ``completed_at``.
     """
-    times = landed.groupBy("workflow_id", loads.snapshot_of(F.col("file_name")).alias("snapshot")).agg(
-        F.max("fetched_at").alias("completed_at")
-    )
+    times = landing_times(landed)
     parts = [times.select("snapshot", F.lit(0).cast("bigint").alias("n"), F.lit(False).alias("bad"), "workflow_id").where("false")]
     for workflow, (rows, rejected) in found.items():
         parts.append(rows.groupBy("snapshot").agg(F.count("*").alias("n"), F.lit(False).alias("bad")).withColumn("workflow_id", F.lit(workflow)))

@@ -127,12 +127,14 @@ def retry_failed_loads(
 
     # what each load finds when it is tried again now
     asked_for = {row.workflow_id for row in due.select("workflow_id").distinct().collect()}  # one of the known workflows each
-    found = completion_loads.landing_rows(t, asked_for)
+    # all of them are tried at one time, so older landings need no parsing
+    landed = completion_loads.newest_landings(t.landed_files, now)
+    found = completion_loads.landing_rows(t, asked_for, landed)
     again = (
         t.ingest_messages.where(F.col("subscription") == msg.LOAD).drop("received_at")
         .join(due.select("message_id", F.col("as_of").alias("received_at")), "message_id")
     )
-    tries = completion_loads.load_tries_frame(again, completion_loads.landings_frame(t.landed_files, found))
+    tries = completion_loads.load_tries_frame(again, completion_loads.landings_frame(landed, found))
     results = completion_loads.last_tries(tries).select(
         "message_id", F.col("status").alias("rerun_status"), "snapshot", F.coalesce("row_count", F.lit(0)).alias("data_rows")
     )
@@ -146,6 +148,6 @@ def retry_failed_loads(
     for (workflow,) in loaded.select("workflow_id").distinct().collect():
         asked = loaded.where(F.col("workflow_id") == workflow).drop("workflow_id")
         rows = completion_loads.rows_asked_for(found[workflow][0], asked).withColumn("ingestion_time", loads.load_instant(None))
-        retried.overwrite_partitions(rows, msg.TARGET_TABLES[workflow], ["failed_on"])
+        retried.replace_units(rows, msg.TARGET_TABLES[workflow], ["failed_on"])
     # written last, so that a run that stops before this is repeated
-    return lake.overwrite_partitions(rerun, "load_reruns", ["failed_on"]).select(*rerun.columns)
+    return lake.replace_units(rerun, "load_reruns", ["failed_on"]).select(*rerun.columns)

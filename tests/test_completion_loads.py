@@ -77,3 +77,10 @@ def test_a_rerun_adds_no_rows(spark, name):
     assert log == sum(r["tries"] for r in first.values())
     again = {r["message_id"]: r for r in jobs.run_completion_loads(spark, folder).collect()}
     assert again == first and stored() == before and lake.read("load_log").count() == log
+
+
+def test_only_the_newest_complete_landing_is_left(spark):
+    files = [("a/1", 1), ("a/2", 2), ("b/1", 3), ("b/2", 9), ("0/1", 2)]
+    landed = spark.createDataFrame([(name, "HOUSEHOLD_INCOME", _at(hour)) for name, hour in files], "file_name string, workflow_id string, fetched_at timestamp")
+    left = jobs.newest_landings(landed, F.lit(_at(5)))
+    assert sorted(r.file_name for r in left.collect()) == ["a/1", "a/2"]

@@ -159,3 +159,12 @@ def test_files_are_parsed_after_they_are_spread(spark, sf0001, capsys):
             part.explain()
             before, after = capsys.readouterr().out.split("Exchange", 1)
             assert "from_json" in before and "from_json" not in after
+
+
+def test_replaced_units_share_a_folder_and_keep_the_other_units(spark, scratch):
+    lake = new_lake(spark, scratch)
+    lake.replace_units(spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "day long, v string"), "t", ["day"])
+    assert len(lake.folders("t")) == 1
+    stored = lake.replace_units(spark.createDataFrame([(1, "d")], "day long, v string"), "t", ["day"])
+    rows = [(1, "d"), (2, "c")]
+    assert sorted(map(tuple, stored.collect())) == rows == sorted(map(tuple, spark.table(lake.qualified("t")).collect()))
