@@ -78,11 +78,13 @@ def current_series(reports: DataFrame) -> DataFrame:
 def current_counts(reports: DataFrame) -> DataFrame:
     """Cases and deaths of the current series, for jobs that need no other column.
 
-    Rows that are equal in landing time, cases and deaths need no further tie-break here.  So the
-    aggregate, which sorts each task's reports before it combines them, holds little more than half the bytes.
+    Rows that are equal in landing time, cases and deaths need no further tie-break here.  The aggregate sorts
+    each task's reports.  They are dealt out by county and day first, so a task's share has the size of a shuffle
+    partition; the tasks that read files would sort as much as a file split holds.
     """
     order = F.struct("landed_at", "cases", F.col("deaths").isNotNull().alias("has_deaths"), "deaths")
-    best = reports.groupBy(*SERIES, "date").agg(F.max(order).alias("w"))
+    dealt = reports.select(*SERIES, "date", order.alias("report")).repartition(*SERIES, "date")
+    best = dealt.groupBy(*SERIES, "date").agg(F.max("report").alias("w"))
     return best.select(*SERIES, "date", "w.cases", "w.deaths")
 
 

@@ -39,3 +39,9 @@ def test_trends_carry_only_cases_and_deaths(spark, sf0001, capsys, trend):
     trend(Tables(spark, sf0001).case_reports).explain()
     plan = capsys.readouterr().out
     assert "deaths" in plan and "source_file" not in plan and "confirmed_cases" not in plan
+
+
+def test_reports_are_dealt_out_before_they_are_sorted(spark, sf0001, capsys):
+    cases.current_counts(Tables(spark, sf0001).case_reports).explain()
+    plan = capsys.readouterr().out
+    assert "SortAggregate" in plan and "Aggregate" not in plan.split("Exchange", 1)[1]
