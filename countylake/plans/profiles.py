@@ -21,7 +21,7 @@ from countylake.functions.fips import pad_fips
 from countylake.operators.latest import latest_by
 from countylake.plans.accepted import LoadedFiles, ParsedFiles
 from countylake.plans.adjacency import clean_edges
-from countylake.plans.cases import SERIES, current_series, weekly_new_cases
+from countylake.plans.cases import SERIES, current_counts, weekly_new_cases
 from countylake.plans.census import (
     county_population,
     current_population_frame,
@@ -96,7 +96,7 @@ def county_health_profile_frame(
         F.col("SAEMHI_PT").alias("median_income"),
         F.col("SAEPOVRTALL_PT").alias("poverty_rate"),
     )
-    last_reports = current_series(reports.where("fips is not null")).groupBy(*SERIES).agg(
+    last_reports = current_counts(reports.where("fips is not null")).groupBy(*SERIES).agg(
         F.max(F.struct("date", "cases")).alias("last")
     )
     cases = last_reports.groupBy(pad_fips("fips").alias(key)).agg(F.sum("last.cases").alias("cases"))
