@@ -593,7 +593,10 @@ def daily_case_rows(reports: DataFrame) -> tuple[DataFrame, DataFrame]:
     rejected = per_file.where(~F.col("_ok")).select(
         "source_file", F.lit("value_does_not_fit_type").alias("reject_reason")
     )
-    accepted = checked.join(per_file.where("_ok").select("source_file"), "source_file", "left_semi")
+    # few files are refused, so their names go to every task and the reports stay where they are
+    accepted = reports.where(F.col("source_file").isNotNull()).join(
+        F.broadcast(rejected.select("source_file")), "source_file", "left_anti"
+    )
     rows = accepted.select(
         "source_file",
         *[F.col(name).try_cast(t).alias(name) for name, t in DAILY_CASE_COLUMNS],
@@ -612,5 +615,7 @@ def load_daily_cases_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
         reports = reports.join(loaded, "source_file", "left_anti")
     rows, rejected = daily_case_rows(reports)
     quarantine(lake, rejected, "daily_cases_rejected")
-    stored = lake.append_new(rows, "daily_cases", key=["source_file"], partition_by=["landing_hour_no"])
+    # an hour's rows meet in few tasks, so that it gets few files
+    gathered = rows.hint("rebalance", "landing_hour_no")
+    stored = lake.append_new(gathered, "daily_cases", key=["source_file"], partition_by=["landing_hour_no"])
     return stored.select(*[n for n, _ in DAILY_CASE_COLUMNS], hour_instant(F.col("landing_hour_no")).alias("landing_hour"))

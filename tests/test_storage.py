@@ -168,3 +168,15 @@ def test_replaced_units_share_a_folder_and_keep_the_other_units(spark, scratch):
     stored = lake.replace_units(spark.createDataFrame([(1, "d")], "day long, v string"), "t", ["day"])
     rows = [(1, "d"), (2, "c")]
     assert sorted(map(tuple, stored.collect())) == rows == sorted(map(tuple, spark.table(lake.qualified("t")).collect()))
+
+
+def test_case_reports_are_not_sorted_by_file_to_drop_refused_ones(spark, sf0001, capsys):
+    reports = spark.read.parquet(f"{sf0001}/case_reports.parquet")
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for tables that are too large to be sent to every task
+        loads.daily_case_rows(reports)[0].explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    plan = capsys.readouterr().out
+    assert "LeftAnti" in plan and "SortMergeJoin" not in plan
