@@ -25,9 +25,13 @@ def unquote(field: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of one CSV line, quotes removed."""
-    clean = F.regexp_replace(line, r"\r$", "")
-    return F.transform(F.split(clean, _OUTSIDE_QUOTES_COMMA, -1), unquote)
+    """The fields of one CSV line, quotes removed.
+
+    Most lines hold no quotes; they are split at each comma, which takes a fraction of the time.
+    """
+    clean = F.when(line.contains("\r"), F.regexp_replace(line, r"\r$", "")).otherwise(line)
+    quoted = F.transform(F.split(clean, _OUTSIDE_QUOTES_COMMA, -1), unquote)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(clean, ",", -1))
 
 
 def body_lines(body: Column) -> Column:
@@ -90,20 +94,23 @@ def declared_rows(files: DataFrame, columns: Sequence[tuple[str, str]], keep: Se
     ignored.  An empty field or ``NA`` is null.  A file that is cut off, lacks a column, or has a
     record with another number of fields or a value that does not fit its type is rejected whole.
     """
-    lines = body_lines(F.col("body"))
-    header = F.transform(split_fields(F.get(lines, 0)), normalize_name)
+    def record_of(line: Column) -> Column:
+        return F.transform(split_fields(line), lambda value: F.when((value != "") & (value != "NA"), value))
+
+    # each step is exploded from an array of one, so that a body is cut up once however often later steps name its parts
+    pieces = files.select(*keep, is_cut_off(F.col("body")).alias("cut"), F.explode(F.array(F.split("body", "\n", -1))).alias("lines"))
+    header = F.transform(split_fields(F.get("lines", 0)), normalize_name)
+    headed = pieces.select(*keep, "cut", "lines", F.explode(F.array(header)).alias("header"))
     parts = F.struct(
-        is_cut_off(F.col("body")).alias("cut"),
-        F.size(header).alias("width"),
-        F.transform(F.array(*[F.lit(name) for name, _ in columns]), lambda name: F.array_position(header, name).cast("int")).alias("places"),
-        F.transform(F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0))), split_fields).alias("records"),
+        F.size("header").alias("width"),
+        F.array(*[F.array_position("header", name).cast("int") for name, _ in columns]).alias("places"),
+        # nothing follows the last newline of a complete body
+        F.transform(F.slice("lines", 2, F.greatest(F.size("lines") - 2, F.lit(0))), record_of).alias("records"),
     )
-    # exploded, so that a file is cut up once however often the checks below name its parts
-    parsed = files.select(*keep, F.explode(F.array(parts)).alias("file")).select(*keep, "file.*")
+    parsed = headed.select(*keep, "cut", F.explode(F.array(parts)).alias("file")).select(*keep, "cut", "file.*")
 
     def text(record: Column, at: int) -> Column:
-        value = F.get(record, F.get(F.col("places"), at) - 1)
-        return F.when((value != "") & (value != "NA"), value)
+        return F.get(record, F.get(F.col("places"), at) - 1)
 
     def misfit(record: Column) -> Column:
         bad = F.lit(False)

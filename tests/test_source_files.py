@@ -133,3 +133,11 @@ def test_equal_requests_share_one_fetch_and_a_name_gets_one_body(spark, scratch,
     lake = Lake(spark, tempfile.mkdtemp(dir=scratch))
     acquire.land(lake, fetched, "run")
     assert [(r.request_id, bytes(r.content)) for r in lake.read("landing").collect()] == [(4, b"b")]
+
+
+def test_a_csv_body_is_cut_into_lines_once(spark, capsys):
+    # a made-up file for the test
+    files = spark.createDataFrame([("f", "a,b\n1,2\n")], "file_name string, body string")
+    rows, _ = declared_rows(files, [("a", "bigint"), ("b", "bigint")], ["file_name"])
+    rows.explain()
+    assert capsys.readouterr().out.count("split(body") == 1
