@@ -146,15 +146,19 @@ def fetch_manifest(manifest: DataFrame, tasks: int = 16, timeout_s: float = 30.0
 
 def single_url_manifest(messages: DataFrame, workflows: tuple[str, ...] | None = None) -> DataFrame:
     """Census, yearly income and single-file requests as one manifest."""
-    census = msg.census_request_manifest_frame(messages).select(
+    return single_url_fetches(msg.accepted_requests(messages), workflows)
+
+
+def single_url_fetches(requests: DataFrame, workflows: tuple[str, ...] | None = None) -> DataFrame:
+    census = msg.census_fetches(requests).select(
         "message_id", "workflow_id", "gcs_bucket", "dest_file",
         F.array("url").alias("candidate_urls"), "params",
     )
-    yearly = msg.year_fanout_manifest_frame(messages).select(
+    yearly = msg.yearly_fetches(requests).select(
         "message_id", F.lit("HOUSEHOLD_INCOME").alias("workflow_id"), "gcs_bucket", "dest_file",
         F.array("url").alias("candidate_urls"), "params",
     )
-    singles = msg.accepted_requests(messages).where(F.col("workflow_id").isin(*SINGLE_FILE_WORKFLOWS)).select(
+    singles = requests.where(F.col("workflow_id").isin(*SINGLE_FILE_WORKFLOWS)).select(
         "message_id", "workflow_id", "gcs_bucket", F.col("filename").alias("dest_file"),
         F.array("url").alias("candidate_urls"),
         F.create_map().cast("map<string,string>").alias("params"),
@@ -167,8 +171,8 @@ def single_url_manifest(messages: DataFrame, workflows: tuple[str, ...] | None =
     return manifest
 
 
-def workbook_manifest(messages: DataFrame, landed: DataFrame) -> DataFrame:
-    return msg.state_fanout_manifest_frame(messages, landed).select(
+def workbook_manifest(requests: DataFrame, landed: DataFrame) -> DataFrame:
+    return msg.workbook_fetches(requests, landed).select(
         "message_id",
         F.lit("PRIMARY_CARE_ACCESS").alias("workflow_id"),
         "gcs_bucket",
@@ -233,7 +237,7 @@ def run_id() -> str:
 def fetch_to_landing(spark: SparkSession, source_dir: str, tasks: int = 16) -> DataFrame:
     """Fetch every single-URL request and land the bytes; a status per file."""
     messages = Tables(spark, source_dir).ingest_messages
-    fetched = fetch_manifest(single_url_manifest(messages), tasks=tasks)
+    fetched = fetch_manifest(single_url_fetches(msg.stored_requests(messages)), tasks=tasks)
     land(lake_for(spark, source_dir), fetched, run_id())
     return status_rows(fetched)
 
@@ -241,7 +245,7 @@ def fetch_to_landing(spark: SparkSession, source_dir: str, tasks: int = 16) -> D
 def fetch_first_success(spark: SparkSession, source_dir: str, tasks: int = 16) -> DataFrame:
     """Fetch each state workbook from its first working candidate URL."""
     t = Tables(spark, source_dir)
-    fetched = fetch_manifest(workbook_manifest(t.ingest_messages, t.landed_files), tasks=tasks)
+    fetched = fetch_manifest(workbook_manifest(msg.stored_requests(t.ingest_messages), t.landed_files), tasks=tasks)
     land(lake_for(spark, source_dir), fetched, run_id())
     return status_rows(fetched)
 
@@ -249,12 +253,11 @@ def fetch_first_success(spark: SparkSession, source_dir: str, tasks: int = 16) -
 def emit_completions(spark: SparkSession, source_dir: str, tasks: int = 16) -> DataFrame:
     """Fetch every request's files, then emit completions for fully landed ones."""
     t = Tables(spark, source_dir)
-    manifest = single_url_manifest(t.ingest_messages).unionByName(
-        workbook_manifest(t.ingest_messages, t.landed_files)
-    )
+    requests = msg.stored_requests(t.ingest_messages)
+    manifest = single_url_fetches(requests).unionByName(workbook_manifest(requests, t.landed_files))
     fetched = fetch_manifest(manifest, tasks=tasks)
     lake = lake_for(spark, source_dir)
     land(lake, fetched, run_id())
-    done = completions(fetched, msg.accepted_requests(t.ingest_messages))
+    done = completions(fetched, requests)
     lake.append(done, "completions")
     return done

@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countylake.config import checkpoint_dir, parallelism
 from countylake.functions.timeparts import utc_date
 from countylake.plans.loads import state_name_rows
 from countylake.sources.tables import Tables
@@ -86,6 +87,14 @@ def _variant(text: Column) -> Column:
     return F.get(F.get(F.filter(F.array(marked), lambda parts: F.size(parts) == 2), 0), 0)
 
 
+def _parsed(text: Column) -> Column:
+    """The JSON document that ``text`` is, exploded from an array of one.
+
+    Otherwise Spark would move a filter on decoded fields to before the parsing, which it would then repeat for each field.
+    """
+    return F.explode(F.array(_variant(text)))
+
+
 def _is_object(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
@@ -111,7 +120,7 @@ def _request_columns(obj: Column, usable: Column) -> list[Column]:
 def decode_acquire_frame(messages: DataFrame) -> DataFrame:
     """One row per acquire delivery with request fields and a reject reason."""
     rows = messages.where(F.col("subscription") == ACQUIRE).select(
-        "message_id", "received_at", _variant(F.col("body")).alias("_b")
+        "message_id", "received_at", _parsed(F.col("body")).alias("_b")
     )
     b = F.col("_b")
     msg = F.try_variant_get(b, "$.message", "variant")
@@ -127,7 +136,7 @@ def decode_acquire_frame(messages: DataFrame) -> DataFrame:
         (_is_object(b) & _has(b, "message")).alias("_has_message"),
         (_is_object(msg) & _has(msg, "data")).alias("_has_data"),
         F.when(raw.isNotNull() & F.is_valid_utf8(text), text).alias("_text"),
-    ).withColumn("_obj", _variant(F.col("_text")))
+    ).select("*", _parsed(F.col("_text")).alias("_obj"))
     obj = F.col("_obj")
     reason = (
         F.when(~F.col("_has_message"), "no_message")
@@ -158,7 +167,7 @@ def decode_acquire_frame(messages: DataFrame) -> DataFrame:
 def decode_load_frame(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per load delivery with request fields, a reject reason and the columns to ``keep``."""
     rows = messages.where(F.col("subscription") == LOAD).select(
-        "message_id", "received_at", *keep, _variant(F.col("body")).alias("_b")
+        "message_id", "received_at", *keep, _parsed(F.col("body")).alias("_b")
     )
     b = F.col("_b")
     msg = F.try_variant_get(b, "$.message", "variant")
@@ -225,6 +234,16 @@ def accepted_requests(messages: DataFrame) -> DataFrame:
     ).select("message_id", *[F.col(f"_r.{c}").alias(c) for c in ["received_at", *fields]])
 
 
+def stored_requests(messages: DataFrame) -> DataFrame:
+    """The accepted requests, decoded once for all their uses.
+
+    They are spread over the cluster, since each can ask for very many files.
+    """
+    spark = messages.sparkSession
+    checkpoint_dir(spark)
+    return accepted_requests(messages).repartition(parallelism(spark), "message_id").checkpoint(eager=True)
+
+
 def encode_payload(fields: list[tuple[str, Column]]) -> Column:
     """Base64 (no line breaks) of the UTF-8 JSON object of the non-null fields."""
     obj = F.to_json(F.struct(*[c.alias(name) for name, c in fields]))
@@ -253,7 +272,11 @@ def _params(get: Column, geography: str) -> Column:
 
 
 def census_request_manifest_frame(messages: DataFrame) -> DataFrame:
-    req = accepted_requests(messages).where(
+    return census_fetches(accepted_requests(messages))
+
+
+def census_fetches(requests: DataFrame) -> DataFrame:
+    req = requests.where(
         F.col("workflow_id").isin("STATE_NAMES", "COUNTY_NAMES", "POPULATION_BY_RACE")
     )
     population_get = F.lit(",".join(POPULATION_FIELDS))
@@ -273,7 +296,11 @@ def census_request_manifest_frame(messages: DataFrame) -> DataFrame:
 
 
 def year_fanout_manifest_frame(messages: DataFrame) -> DataFrame:
-    req = accepted_requests(messages).where(F.col("workflow_id") == "HOUSEHOLD_INCOME")
+    return yearly_fetches(accepted_requests(messages))
+
+
+def yearly_fetches(requests: DataFrame) -> DataFrame:
+    req = requests.where(F.col("workflow_id") == "HOUSEHOLD_INCOME")
     years = F.array(*[F.lit(y) for y in INCOME_YEARS])
     per_year = req.select("*", F.explode(years).alias("year"))
     params = F.map_concat(
@@ -311,13 +338,21 @@ def state_fanout_manifest_frame(
     messages: DataFrame,
     landed: DataFrame,
     url_templates: tuple[str, str] = PRIMARY_CARE_URL_TEMPLATES,
+) -> DataFrame:
+    return workbook_fetches(accepted_requests(messages), landed, url_templates)
+
+
+def workbook_fetches(
+    requests: DataFrame,
+    landed: DataFrame,
+    url_templates: tuple[str, str] = PRIMARY_CARE_URL_TEMPLATES,
 ) -> DataFrame:
     """One workbook fetch per request and state, with two ordered candidate URLs.
 
     The state list is small and bounded (one name per state), so it is attached
     to each request as a scalar subquery and exploded, with no join.
     """
-    req = accepted_requests(messages).where(F.col("workflow_id") == "PRIMARY_CARE_ACCESS")
+    req = requests.where(F.col("workflow_id") == "PRIMARY_CARE_ACCESS")
     states = state_list(landed).agg(F.sort_array(F.collect_list("state_name"))).scalar()
     per_state = req.select("*", F.explode(states).alias("state_name"))
     urls = F.array(*[F.format_string(t, F.col("state_name")) for t in url_templates])

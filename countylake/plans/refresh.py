@@ -41,15 +41,16 @@ def _landed_with_new(spark: SparkSession, landed: DataFrame, lake) -> DataFrame:
 def weekly_refresh_run(spark: SparkSession, source_dir: str, tasks: int = 16) -> DataFrame:
     t = Tables(spark, source_dir)
     lake = lake_for(spark, source_dir)
-    requests = msg.accepted_requests(t.ingest_messages).where(
+    requests = msg.stored_requests(t.ingest_messages).where(
         F.col("workflow_id").isin(*acquire.SCHEDULED_WORKFLOWS)
     )
-    manifest = acquire.single_url_manifest(t.ingest_messages, acquire.SCHEDULED_WORKFLOWS).unionByName(
-        acquire.workbook_manifest(t.ingest_messages, t.landed_files)
+    manifest = acquire.single_url_fetches(requests, acquire.SCHEDULED_WORKFLOWS).unionByName(
+        acquire.workbook_manifest(requests, t.landed_files)
     )
-    fetched = acquire.fetch_manifest(manifest, tasks=tasks)
     this_run = acquire.run_id()
-    acquire.land(lake, fetched, this_run)
+    acquire.land(lake, acquire.fetch_manifest(manifest, tasks=tasks), this_run)
+    # the log has each file's status, so the manifest needs no second expansion
+    fetched = lake.read("fetch_log").where(F.col("run_id") == this_run)
     done = acquire.completions(fetched, requests)
 
     landed = _landed_with_new(spark, t.landed_files, lake)

@@ -7,7 +7,7 @@ import os
 
 import pyarrow.parquet as pq
 
-from countylake.plans import messages
+from countylake.plans import acquire, messages
 
 FIELDS = ("id", "gcs_bucket", "url", "filename", "fileprefix")
 
@@ -125,3 +125,18 @@ def test_year_fanout_has_26_years_per_request(spark, sf001):
     assert per and set(per.values()) == {26}
     years = sorted(r["year"] for r in df.where(df.message_id == next(iter(per))).collect())
     assert years[:3] == [1989, 1993, 1995] and years[-1] == 2018
+
+
+def test_each_message_is_parsed_once(spark, sf0001):
+    """A filter on decoded fields must not repeat the parsing of the texts that they come from."""
+    deliveries = spark.read.parquet(f"{sf0001}/ingest_messages.parquet")
+
+    def parsings(frame):
+        return frame._jdf.queryExecution().optimizedPlan().toString().count("parseJson")
+
+    once = messages.decode_acquire_frame(deliveries)
+    requests = messages.accepted_requests(deliveries)
+    assert parsings(requests) == parsings(once) == 2  # the envelope and the request in it
+    stored = messages.stored_requests(deliveries)
+    assert parsings(acquire.single_url_fetches(stored)) == 0
+    assert sorted(stored.collect()) == sorted(requests.collect())
